@@ -395,3 +395,100 @@ def update_loans(db: Library, changes: DataFrame, as_of=DEFAULT_AS_OF):
     )
     new_db = db.replace(loans=new_loans, penalties=db["penalties"].unionByName(fines))
     return new_db, result
+
+
+_CHECKOUT_REQUESTS_SQL = """
+SELECT DISTINCT seq, book_id, reader_id, employee_id, due_date, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS loan_date
+FROM circulation_log WHERE kind = 'checkout'
+"""
+
+PROCESS_CHECKOUTS_SQL = f"""
+WITH req AS ({_CHECKOUT_REQUESTS_SQL}),
+j AS (
+  SELECT req.*, b.book_id IS NOT NULL AS book_ok, b.available_copies,
+         (req.reader_id IS NULL OR req.employee_id IS NULL OR req.due_date IS NULL) AS has_null,
+         EXISTS (SELECT 1 FROM readers r WHERE r.reader_id = req.reader_id) AS reader_ok,
+         EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = req.employee_id) AS emp_ok
+  FROM req LEFT JOIN books b ON b.book_id = req.book_id),
+v AS (SELECT *, COALESCE(NOT has_null AND due_date >= loan_date AND reader_ok AND emp_ok, false) AS valid FROM j),
+t AS (SELECT *, COALESCE(sum(CASE WHEN valid THEN 1 ELSE 0 END) OVER (
+        PARTITION BY book_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken FROM v),
+r AS (SELECT seq, CASE WHEN NOT book_ok THEN 'book_not_found'
+                       WHEN taken >= available_copies THEN 'book_unavailable'
+                       WHEN has_null THEN 'null_value'
+                       WHEN due_date < loan_date THEN 'due_before_loan'
+                       WHEN NOT reader_ok THEN 'reader_not_found'
+                       WHEN NOT emp_ok THEN 'employee_not_found' END AS reason FROM t)
+SELECT seq, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN (SELECT max(loan_id) FROM loans)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS loan_id
+FROM r
+"""
+
+PROCESS_RETURNS_SQL = """
+WITH req AS (
+  SELECT DISTINCT seq, loan_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS return_date
+  FROM circulation_log WHERE kind = 'return' AND checkout_seq IS NULL),
+l AS (SELECT DISTINCT * FROM loans),
+firsts AS (SELECT loan_id, min(seq) AS seq FROM req WHERE loan_id IS NOT NULL GROUP BY loan_id),
+f AS (
+  SELECT req.seq, req.loan_id, l.book_id,
+    CASE WHEN l.loan_id IS NULL THEN 'loan_not_found'
+         WHEN l.status = 'returned' THEN 'already_returned'
+         WHEN req.return_date < l.loan_date THEN 'return_before_loan' END AS early
+  FROM req JOIN firsts USING (loan_id, seq) LEFT JOIN l ON l.loan_id = req.loan_id),
+s AS (
+  SELECT f.seq, row_number() OVER (PARTITION BY f.book_id ORDER BY f.seq) AS rk,
+         b.total_copies - b.available_copies AS headroom
+  FROM f LEFT JOIN books b ON b.book_id = f.book_id WHERE f.early IS NULL),
+verdict AS (
+  SELECT f.loan_id, f.seq AS first_seq,
+    COALESCE(f.early, CASE WHEN s.headroom IS NOT NULL AND s.rk > s.headroom THEN 'stock_overflow' END) AS first_reason
+  FROM f LEFT JOIN s ON s.seq = f.seq),
+out AS (
+  SELECT req.seq, req.loan_id,
+    CASE WHEN req.loan_id IS NULL THEN 'loan_not_found'
+         WHEN req.seq = v.first_seq THEN v.first_reason
+         WHEN v.first_reason IS NULL THEN 'already_returned'
+         ELSE v.first_reason END AS reason
+  FROM req LEFT JOIN verdict v ON v.loan_id = req.loan_id)
+SELECT seq, reason IS NULL AS accepted, reason, loan_id FROM out
+"""
+
+INSERT_LOANS_SQL = f"""
+WITH req AS ({_CHECKOUT_REQUESTS_SQL}),
+r AS (
+  SELECT req.*, CASE
+    WHEN book_id IS NULL OR reader_id IS NULL OR employee_id IS NULL OR due_date IS NULL THEN 'null_value'
+    WHEN due_date < loan_date THEN 'due_before_loan'
+    WHEN NOT EXISTS (SELECT 1 FROM books b WHERE b.book_id = req.book_id) THEN 'book_not_found'
+    WHEN NOT EXISTS (SELECT 1 FROM readers x WHERE x.reader_id = req.reader_id) THEN 'reader_not_found'
+    WHEN NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = req.employee_id) THEN 'employee_not_found'
+  END AS reason FROM req)
+SELECT seq, reason IS NULL AS accepted, reason,
+  CASE WHEN reason IS NULL THEN (SELECT max(loan_id) FROM loans)
+       + row_number() OVER (PARTITION BY reason IS NULL ORDER BY seq) END AS loan_id,
+  CASE WHEN reason IS NULL THEN CASE WHEN due_date < DATE '2026-06-18' THEN 'overdue' ELSE 'active' END END AS status
+FROM r
+"""
+
+UPDATE_LOANS_SQL = """
+WITH c AS (
+  SELECT loan_id, CAST(arg_min(ts, seq) AT TIME ZONE 'UTC' AS DATE) AS return_date
+  FROM circulation_log WHERE kind = 'return' AND loan_id IS NOT NULL GROUP BY loan_id),
+l AS (SELECT DISTINCT * FROM loans),
+j AS (
+  SELECT c.loan_id, c.return_date AS new_return, l.loan_id IS NOT NULL AS found, l.loan_date, l.due_date,
+         l.return_date AS old_return, l.status AS old_status,
+         CASE WHEN l.loan_id IS NULL THEN 'loan_not_found'
+              WHEN c.return_date < l.loan_date THEN 'return_before_loan' END AS reason
+  FROM c LEFT JOIN l ON l.loan_id = c.loan_id),
+fines AS (
+  SELECT loan_id, CAST((new_return - due_date) * 2.50 AS DECIMAL(10,2)) AS fine_amount FROM j
+  WHERE reason IS NULL AND new_return > due_date AND loan_id NOT IN (SELECT loan_id FROM penalties))
+SELECT j.loan_id, j.reason IS NULL AS accepted, j.reason,
+  CASE WHEN j.reason IS NULL THEN j.new_return WHEN found THEN old_return END AS return_date,
+  CASE WHEN j.reason IS NULL THEN 'returned' WHEN found THEN old_status END AS status,
+  fines.fine_amount
+FROM j LEFT JOIN fines ON fines.loan_id = j.loan_id
+"""
