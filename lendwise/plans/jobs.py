@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import lifecycle, reports
+from lendwise.operators import integrity, lifecycle, reports
 from lendwise.plans import requests as rq
 from lendwise.sources import storage
 from lendwise.sources.tables import Library, distinct_loans, load_library, read_table
@@ -230,3 +230,38 @@ def update_loans_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     run.write_library(new_db, ["loans", "penalties"])
     run.publish()
     return result
+
+
+# Integrity ----------------------------------------------------------------
+
+
+def check_not_null_job(spark, tables_dir):
+    return integrity.check_not_null(_db(spark, tables_dir))
+
+
+def check_primary_keys_job(spark, tables_dir):
+    return integrity.check_primary_keys(_db(spark, tables_dir))
+
+
+def check_unique_job(spark, tables_dir):
+    return integrity.check_unique(_db(spark, tables_dir))
+
+
+def check_row_rules_job(spark, tables_dir):
+    return integrity.check_row_rules(_db(spark, tables_dir))
+
+
+def check_type_bounds_job(spark, tables_dir):
+    return integrity.check_type_bounds(_db(spark, tables_dir))
+
+
+def check_foreign_keys_job(spark, tables_dir):
+    return integrity.check_foreign_keys(_db(spark, tables_dir))
+
+
+def audit_library_integrity_job(spark, tables_dir, out_dir=None):
+    """Audit all ten tables against every declared rule and write the violations table."""
+    run = Run(spark, "audit_library_integrity", out_dir)
+    out = run.write(integrity.audit_library_integrity(_db(spark, tables_dir)), "violations")
+    run.publish()
+    return out
