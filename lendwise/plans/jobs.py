@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import integrity, lifecycle, reports
+from lendwise.operators import commands, integrity, lifecycle, replay, reports
 from lendwise.plans import requests as rq
 from lendwise.sources import storage
 from lendwise.sources.tables import Library, distinct_loans, load_library, read_table
@@ -265,3 +265,55 @@ def audit_library_integrity_job(spark, tables_dir, out_dir=None):
     out = run.write(integrity.audit_library_integrity(_db(spark, tables_dir)), "violations")
     run.publish()
     return out
+
+
+# Circulation log ----------------------------------------------------------
+
+
+def validate_circulation_log_job(spark, tables_dir, out_dir=None):
+    """Quarantine problem commands and pass each clean seq on once."""
+    run = Run(spark, "validate_circulation_log", out_dir)
+    problems, passed = commands.validate_circulation_log(_log(spark, tables_dir))
+    out = run.write(problems, "quarantine")
+    run.write(passed, "commands")
+    run.publish()
+    return out
+
+
+def _replay_run(spark, tables_dir, run: Run):
+    """Screen the log, replay what passes, and add outcomes for conflicting copies."""
+    db = _db(spark, tables_dir)
+    screened = run.stage(commands.screen_commands(_log(spark, tables_dir)), "screened")
+    conflicting = screened.filter(F.col("problem") == "conflicting_copies")
+    applicable = screened.join(conflicting.select("seq"), "seq", "left_anti").select(*commands.LOG_COLUMNS)
+    new_db, outcomes, fines = replay.replay(db, applicable, stage=run.stage)
+    refused = conflicting.select(
+        "seq", "kind", F.lit(False).alias("accepted"), F.col("problem").alias("reason"),
+        F.lit(None).cast("long").alias("loan_id"),
+    )
+    return db, new_db, outcomes.unionByName(refused), screened
+
+
+def replay_circulation_job(spark, tables_dir, out_dir=None):
+    """Apply the whole interleaved log in seq order; returns the outcome log."""
+    run = Run(spark, "replay_circulation", out_dir)
+    _, new_db, outcomes, screened = _replay_run(spark, tables_dir, run)
+    run.write(screened.filter(F.col("problem").isNotNull()).select("seq", "problem", "copies"), "quarantine")
+    out = run.write(outcomes, "outcomes")
+    run.write_library(new_db, ["books", "loans", "penalties"])
+    run.publish()
+    return out
+
+
+def circulation_outcome_counts_job(spark, tables_dir, out_dir=None):
+    """Commands per kind and reason in a replay of the whole log."""
+    run = Run(spark, "circulation_outcome_counts", out_dir)
+    _, _, outcomes, _ = _replay_run(spark, tables_dir, run)
+    return replay.outcome_counts(run.stage(outcomes, "outcomes"))
+
+
+def preview_changes_job(spark, tables_dir, out_dir=None):
+    """Rows a replay of the log would insert, update or delete; writes no lending table."""
+    run = Run(spark, "preview_changes", out_dir)
+    before, after, _, _ = _replay_run(spark, tables_dir, run)
+    return run.stage(commands.preview_changes(before, after), "changes")
