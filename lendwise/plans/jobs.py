@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators import commands, integrity, lifecycle, replay, reports
+from lendwise.operators import commands, integrity, lifecycle, replay, reports, writes
 from lendwise.plans import requests as rq
 from lendwise.sources import storage
-from lendwise.sources.tables import Library, distinct_loans, load_library, read_table
+from lendwise.sources.tables import Library, checkout_commands, distinct_loans, load_library, read_table
 
 AS_OF = "2026-06-18"
 
@@ -317,3 +317,158 @@ def preview_changes_job(spark, tables_dir, out_dir=None):
     run = Run(spark, "preview_changes", out_dir)
     before, after, _, _ = _replay_run(spark, tables_dir, run)
     return run.stage(commands.preview_changes(before, after), "changes")
+
+
+# Table writes -------------------------------------------------------------
+
+
+def adjust_stock_job(spark, tables_dir, out_dir=None):
+    """Net copy-count changes per book from the log's checkouts and returns."""
+    db = _db(spark, tables_dir)
+    log = _log(spark, tables_dir)
+    taken = log.filter((F.col("kind") == "checkout") & F.col("book_id").isNotNull()).dropDuplicates(
+        ["seq"]
+    ).select("book_id", F.lit(-1).alias("delta"))
+    back = (
+        log.filter(F.col("kind") == "return")
+        .dropDuplicates(["seq"])
+        .select("loan_id")
+        .join(distinct_loans(db["loans"]).select("loan_id", "book_id"), "loan_id")
+        .select("book_id", F.lit(1).alias("delta"))
+    )
+    run = Run(spark, "adjust_stock", out_dir)
+    new_db, outcomes = writes.adjust_stock(db, taken.unionByName(back))
+    outcomes = run.stage(outcomes, "outcomes")
+    applied = outcomes.filter(F.col("accepted")).select("book_id", F.col("available_copies").alias("_new"))
+    books = (
+        db["books"].join(applied, "book_id", "left")
+        .withColumn("available_copies", F.coalesce(F.col("_new"), F.col("available_copies")))
+        .select(*db["books"].columns)
+    )
+    run.write(books, "books")
+    run.publish()
+    return outcomes
+
+
+def apply_defaults_job(spark, tables_dir, as_of=AS_OF):
+    """The log's checkouts as loan inserts with omitted columns defaulted."""
+    rows = checkout_commands(_log(spark, tables_dir)).select(
+        "seq", "book_id", "reader_id", "employee_id", "due_date"
+    )
+    return writes.apply_defaults("loans", rows, as_of).drop("loan_id")
+
+
+def assign_ids_job(spark, tables_dir):
+    """New loan ids for the log's seqs, following the largest loan id in use."""
+    db = _db(spark, tables_dir)
+    seqs = _log(spark, tables_dir).select("seq").distinct()
+    return writes.assign_ids(seqs, writes.next_key(db, "loans"))
+
+
+def insert_if_absent_job(spark, tables_dir):
+    """Unpaid fines inserted into the paid ones where their loan has no fine yet."""
+    penalties = _db(spark, tables_dir)["penalties"]
+    return writes.insert_if_absent(
+        penalties.filter(F.col("paid")), penalties.filter(~F.col("paid")), "loan_id", "penalty_id"
+    )
+
+
+def pay_penalties_job(spark, tables_dir, out_dir=None):
+    """Pay the fines of loans the log returns; repeats change nothing."""
+    db = _db(spark, tables_dir)
+    ids = db["penalties"].join(rq.returned_loan_ids(_log(spark, tables_dir)), "loan_id", "left_semi")
+    run = Run(spark, "pay_penalties", out_dir)
+    new_db, outcome = writes.pay_penalties(db, ids)
+    run.write(new_db["penalties"], "penalties")
+    run.publish()
+    return outcome
+
+
+def update_rows_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
+    """Assign loans without an employee to the self-service account (employee 1)."""
+    db = _db(spark, tables_dir)
+    changes = (
+        distinct_loans(db["loans"]).filter(F.col("employee_id").isNull())
+        .select("loan_id", F.lit(1).cast("long").alias("employee_id"))
+    )
+    run = Run(spark, "update_rows", out_dir)
+    new_db, touched = writes.update_rows(db, "loans", changes, "loan_id", as_of)
+    run.write(new_db["loans"], "loans")
+    run.publish()
+    return touched.select("loan_id", "employee_id", "status")
+
+
+def update_key_cascade_job(spark, tables_dir, as_of=AS_OF, out_dir=None, offset=1_000_000_000_000_000):
+    """Move every reader id up by ``offset`` and carry it into their loans."""
+    db = _db(spark, tables_dir)
+    mapping = db["readers"].select(
+        F.col("reader_id").alias("old"), (F.col("reader_id") + F.lit(offset)).alias("new")
+    )
+    run = Run(spark, "update_key_cascade", out_dir)
+    new_db, _, rewritten = writes.update_key_cascade(db, "readers", mapping, as_of)
+    run.write_library(new_db, ["readers", "loans"])
+    run.publish()
+    return rewritten
+
+
+def purge_inactive_readers_job(spark, tables_dir, out_dir=None):
+    """Delete inactive readers with no loan history; returns the deleted readers."""
+    db = _db(spark, tables_dir)
+    run = Run(spark, "purge_inactive_readers", out_dir)
+    new_db, deleted = writes.purge_inactive_readers(db)
+    deleted = run.stage(deleted, "deleted")
+    run.write(db["readers"].join(deleted.select("reader_id"), "reader_id", "left_anti"), "readers")
+    run.publish()
+    return deleted
+
+
+def delete_restrict_job(spark, tables_dir, out_dir=None):
+    """Delete authors without a birth date unless a book still names them."""
+    db = _db(spark, tables_dir)
+    keys = db["authors"].filter(F.col("birth_date").isNull()).select("author_id")
+    run = Run(spark, "delete_restrict", out_dir)
+    new_db, outcomes, _ = writes.delete_rows(db, "authors", keys)
+    outcomes = run.stage(outcomes, "outcomes")
+    gone = outcomes.filter(F.col("deleted")).select("author_id")
+    run.write(db["authors"].join(gone, "author_id", "left_anti"), "authors")
+    run.publish()
+    return outcomes
+
+
+def delete_cascade_job(spark, tables_dir, out_dir=None):
+    """Delete books without copies unless loaned; their author and genre links go too."""
+    db = _db(spark, tables_dir)
+    keys = db["books"].filter(F.col("total_copies") <= 0).select("book_id")
+    run = Run(spark, "delete_cascade", out_dir)
+    new_db, outcomes, removed = writes.delete_rows(db, "books", keys)
+    counts = outcomes
+    for child, name in [("book_authors", "authors_removed"), ("book_genres", "genres_removed")]:
+        per_book = removed[child].groupBy("book_id").agg(F.count(F.lit(1)).alias(name))
+        counts = counts.join(per_book, "book_id", "left").withColumn(
+            name, F.coalesce(F.col(name), F.lit(0)).cast("long")
+        )
+    result = run.stage(counts.select("book_id", "deleted", "reason", "authors_removed", "genres_removed"), "outcomes")
+    gone = result.filter(F.col("deleted")).select("book_id")
+    for t in ["books", "book_authors", "book_genres"]:
+        run.write(db[t].join(gone, "book_id", "left_anti"), t)
+    run.publish()
+    return result
+
+
+def delete_set_null_job(spark, tables_dir, out_dir=None):
+    """Delete publishers repeating an earlier publisher's name; their books lose the reference."""
+    db = _db(spark, tables_dir)
+    firsts = db["publishers"].groupBy("name").agg(F.min("publisher_id").alias("_first"))
+    keys = (
+        db["publishers"].join(firsts, "name")
+        .filter(F.col("publisher_id") > F.col("_first"))
+        .select("publisher_id")
+    )
+    run = Run(spark, "delete_set_null", out_dir)
+    new_db, outcomes, removed = writes.delete_rows(db, "publishers", keys)
+    cleared = run.stage(
+        removed["books"].select("book_id", F.col("publisher_id").alias("former_publisher_id")), "cleared"
+    )
+    run.write_library(new_db, ["publishers", "books"])
+    run.publish()
+    return cleared
