@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lendwise.operators import commands, integrity, lifecycle, replay, reports, writes
+from lendwise.operators import access, commands, integrity, lifecycle, replay, reports, writes
 from lendwise.plans import requests as rq
-from lendwise.sources import storage
+from lendwise.sources import exports, loader, storage
 from lendwise.sources.tables import Library, checkout_commands, distinct_loans, load_library, read_table
 
 AS_OF = "2026-06-18"
@@ -472,3 +473,62 @@ def delete_set_null_job(spark, tables_dir, out_dir=None):
     run.write_library(new_db, ["publishers", "books"])
     run.publish()
     return cleared
+
+
+# Sources, sinks and access ------------------------------------------------
+
+
+def load_library_tables_job(spark, tables_dir, out_dir=None):
+    """Load the ten raw tables with declared types, quarantining rule-breaking rows."""
+    run = Run(spark, "load_library_tables", out_dir)
+    counts = loader.load_library_tables(spark, tables_dir, run.dir)
+    out = run.write(counts, "counts")
+    run.publish()
+    return out
+
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("reader_first_name", T.StringType()),
+    T.StructField("reader_last_name", T.StringType()),
+    T.StructField("book_title", T.StringType()),
+    T.StructField("loan_date", T.DateType()),
+    T.StructField("due_date", T.DateType()),
+    T.StructField("return_date", T.DateType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def export_loan_ledger_csv_job(spark, tables_dir, out_dir=None, single_file=False):
+    """Write the loan ledger as CSV and return it read back from the file."""
+    run = Run(spark, "export_loan_ledger_csv", out_dir)
+    path = exports.export_csv(reports.loan_ledger(_db(spark, tables_dir)), f"{run.dir}/loan_ledger.csv", single_file)
+    run.tables.append("loan_ledger.csv")
+    run.publish()
+    return exports.read_csv_export(spark, path, LEDGER_SCHEMA)
+
+
+def write_clustered_layout_job(spark, tables_dir, out_dir=None):
+    """Store the ten tables laid out for their common lookups; returns row counts."""
+    run = Run(spark, "write_clustered_layout", out_dir)
+    counts = exports.write_clustered(_db(spark, tables_dir), f"{run.dir}/tables")
+    out = run.stage(counts, "counts")
+    run.publish()
+    return out
+
+
+def publish_role_extract_job(spark, tables_dir, out_dir=None):
+    """Write, per role, exactly the tables it may read, with a manifest."""
+    db = _db(spark, tables_dir)
+    run = Run(spark, "publish_role_extract", out_dir)
+    manifests = [access.publish_role_extract(db, role, f"{run.dir}/{role}") for role in access.ROLES]
+    manifest = manifests[0]
+    for m in manifests[1:]:
+        manifest = manifest.unionByName(m)
+    out = run.write(manifest, "manifest")
+    run.publish()
+    return out
+
+
+def authorize_requests_job(spark, tables_dir):
+    """Label each distinct access request allowed or denied under the grant matrix."""
+    return access.authorize_requests(read_table(spark, tables_dir, "access_log"))
