@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from lendwise.operators import access, commands, integrity, lifecycle, replay, reports, writes
 from lendwise.plans import requests as rq
+from lendwise.streaming import access as access_stream
+from lendwise.streaming import circulation as circulation_stream
 from lendwise.sources import exports, loader, storage
 from lendwise.sources.tables import Library, checkout_commands, distinct_loans, load_library, read_table
 
@@ -532,3 +534,29 @@ def publish_role_extract_job(spark, tables_dir, out_dir=None):
 def authorize_requests_job(spark, tables_dir):
     """Label each distinct access request allowed or denied under the grant matrix."""
     return access.authorize_requests(read_table(spark, tables_dir, "access_log"))
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def stream_circulation_job(spark, tables_dir, out_dir=None):
+    """Run the circulation stream over the whole log; returns the outcome rows."""
+    run = Run(spark, "stream_circulation", out_dir)
+    query, state = circulation_stream.start_circulation_stream(spark, tables_dir, run.dir)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return state.outcomes()
+
+
+def stream_authorize_requests_job(spark, tables_dir, out_dir=None):
+    """Run the access-labelling stream over the whole log; returns the labelled rows."""
+    run = Run(spark, "stream_authorize_requests", out_dir)
+    query = access_stream.start_access_stream(spark, tables_dir, run.dir)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(
+        "request_id bigint, ts timestamp, login string, session_role string, table_name string, "
+        "action string, allowed boolean"
+    ).parquet(f"{run.dir}/labelled")

@@ -75,3 +75,9 @@ def checkout_commands(log: DataFrame) -> DataFrame:
 
 def return_commands(log: DataFrame) -> DataFrame:
     return distinct_commands(log.filter(F.col("kind") == "return"))
+
+
+def table_glob(root: str, table: str) -> str:
+    """A glob matching exactly one table's file or folder, for file streams,
+    which take a folder or a pattern but not a single file."""
+    return f"{root.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
