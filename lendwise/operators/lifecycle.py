@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lendwise import schema
 from lendwise.functions.columns import date_lit, derived_status, late_fee, midnight
 from lendwise.functions.ranking import dense_rank_by, running_count
+from lendwise.sources.storage import checkpointed
 from lendwise.sources.tables import Library, distinct_loans
 
 DEFAULT_AS_OF = "2026-06-18"
@@ -201,8 +202,7 @@ def process_checkouts(db: Library, requests: DataFrame, strict: bool = False, st
     judged = judged.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")
     ).select("seq", "book_id", "reader_id", "employee_id", "due_date", "loan_date", "accepted", "reason", "loan_id")
-    if stage is not None:
-        judged = stage(judged, "judged")
+    judged = stage(judged, "judged") if stage is not None else checkpointed(judged)
     outcomes = judged.select("seq", "accepted", "reason", "loan_id")
     _raise_if_rejected(outcomes, strict)
     accepted = judged.filter(F.col("accepted"))
@@ -288,8 +288,7 @@ def process_returns(db: Library, requests: DataFrame, strict: bool = False, stag
     judged = judge_returns(db, requests).select(
         "seq", "loan_id", "return_date", "book_id", "due_date", "accepted", "reason"
     )
-    if stage is not None:
-        judged = stage(judged, "judged")
+    judged = stage(judged, "judged") if stage is not None else checkpointed(judged)
     outcomes = judged.select("seq", "accepted", "reason", "loan_id")
     _raise_if_rejected(outcomes, strict)
     accepted = judged.filter(F.col("accepted")).select(

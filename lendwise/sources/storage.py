@@ -88,3 +88,9 @@ def written(df: DataFrame, root: str, name: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
+
+
+def checkpoint_library(db: Library, tables=None) -> Library:
+    """Checkpoint tables of a library so chained writes keep short plans."""
+    names = list(db) if tables is None else list(tables)
+    return db.replace(**{t: checkpointed(db[t]) for t in names})
