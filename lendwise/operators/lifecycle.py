@@ -233,7 +233,9 @@ def judge_returns(db: Library, requests: DataFrame) -> DataFrame:
     those beyond the book's copies out overflow stock. Repeats get
     ``already_returned`` if the first was accepted, else the first's reason.
     """
-    loans = distinct_loans(db["loans"]).select(
+    loans = distinct_loans(
+        db["loans"].select("loan_id", "book_id", "status", "loan_date", "due_date")
+    ).select(
         "loan_id", "book_id", F.col("status").alias("_status"), "loan_date", "due_date",
         F.lit(True).alias("_loan"),
     )

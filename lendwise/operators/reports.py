@@ -116,9 +116,9 @@ WHERE l.loan_date >= DATE '2026-06-18' - INTERVAL 1 MONTH
 def overdue_loans(db: Library, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unreturned loans due before ``as_of``, judged by dates, most overdue first."""
     day = date_lit(as_of)
-    loans = distinct_loans(db["loans"]).filter(
-        F.col("return_date").isNull() & (F.col("due_date") < day)
-    )
+    loans = distinct_loans(
+        db["loans"].select("loan_id", "book_id", "reader_id", "loan_date", "due_date", "return_date")
+    ).filter(F.col("return_date").isNull() & (F.col("due_date") < day))
     return (
         loans.join(db["books"].select("book_id", "title"), "book_id", "inner")
         .join(
@@ -327,7 +327,9 @@ def loan_ledger(db: Library) -> DataFrame:
     )
     books = db["books"].select("book_id", F.col("title").alias("book_title"))
     return (
-        distinct_loans(db["loans"])
+        distinct_loans(
+            db["loans"].select("loan_id", "book_id", "reader_id", "loan_date", "due_date", "return_date", "status")
+        )
         .join(readers, "reader_id", "inner")
         .join(books, "book_id", "inner")
         .orderBy(

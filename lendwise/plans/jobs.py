@@ -336,7 +336,7 @@ def adjust_stock_job(spark, tables_dir, out_dir=None):
         log.filter(F.col("kind") == "return")
         .dropDuplicates(["seq"])
         .select("loan_id")
-        .join(distinct_loans(db["loans"]).select("loan_id", "book_id"), "loan_id")
+        .join(distinct_loans(db["loans"].select("loan_id", "book_id")), "loan_id")
         .select("book_id", F.lit(1).alias("delta"))
     )
     run = Run(spark, "adjust_stock", out_dir)

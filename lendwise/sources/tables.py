@@ -57,11 +57,13 @@ def load_library(spark: SparkSession, root: str, tables=None) -> Library:
 def distinct_loans(loans: DataFrame) -> DataFrame:
     """Loans with exact repeats counted once.
 
-    Rows sharing a ``loan_id`` are copies of one extract row, so dropping
-    repeats by key gives the same rows as a full-row distinct while hashing one
-    column instead of eight.
+    A full-row distinct over the columns the caller selected: every column is
+    a grouping key, so filters applied afterwards are pushed below the
+    de-duplication into the Parquet scan, and only the rows that survive them
+    are shuffled. (De-duplicating by ``loan_id`` alone would keep the other
+    columns behind ``first()`` and block that pushdown.)
     """
-    return loans.dropDuplicates(["loan_id"])
+    return loans.distinct()
 
 
 def distinct_commands(log: DataFrame) -> DataFrame:
