@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendwise import schema
 from lendwise.functions.columns import date_lit, derived_status, late_fee, midnight
-from lendwise.functions.ranking import dense_rank_by, running_count
+from lendwise.functions.ranking import column_bounds, dense_rank_by, running_count
 from lendwise.sources.storage import checkpointed
 from lendwise.sources.tables import Library, distinct_loans
 
@@ -120,12 +120,12 @@ def new_late_fines(returned: DataFrame, penalties: DataFrame, created_at) -> Dat
     loan); ``created_at`` is a column of it or a date. Ids follow the largest
     penalty id in use, ranked by ``loan_id``.
     """
-    late = returned.filter(F.col("return_date") > F.col("due_date")).join(
-        penalties.select("loan_id"), "loan_id", "left_anti"
-    )
+    candidates = returned.filter(F.col("return_date") > F.col("due_date"))
+    bounds = column_bounds(candidates, "loan_id")
+    late = candidates.join(penalties.select("loan_id"), "loan_id", "left_anti")
     start = max_key(penalties, "penalty_id")
     stamp = created_at if not isinstance(created_at, str) else midnight(date_lit(created_at))
-    ranked = dense_rank_by(late, [], "loan_id", "_rank")
+    ranked = dense_rank_by(late, [], "loan_id", "_rank", bounds=bounds)
     return ranked.select(
         (F.lit(start) + F.col("_rank")).cast("long").alias("penalty_id"),
         "loan_id",
@@ -167,6 +167,7 @@ def judge_checkouts(db: Library, requests: DataFrame) -> DataFrame:
     A request that fails a constraint takes no copy; ``taken`` counts the
     earlier constraint-passing requests of the same book.
     """
+    bounds = column_bounds(requests, "seq")
     books = db["books"].select("book_id", "available_copies", F.lit(True).alias("_book"))
     req = requests.join(books, "book_id", "left").withColumn(
         "_book", F.coalesce(F.col("_book"), F.lit(False))
@@ -177,7 +178,7 @@ def judge_checkouts(db: Library, requests: DataFrame) -> DataFrame:
     early = F.col("due_date") < F.col("loan_date")
     valid = ~has_nulls & ~early & F.col("_reader") & F.col("_employee")
     req = req.withColumn("_valid", valid)
-    req = running_count(req, ["book_id"], "seq", F.col("_valid"), "_taken")
+    req = running_count(req, ["book_id"], "seq", F.col("_valid"), "_taken", bounds=bounds)
     reason = (
         F.when(~F.col("_book"), F.lit("book_not_found"))
         .when(F.col("_taken") >= F.col("available_copies"), F.lit("book_unavailable"))
@@ -198,7 +199,7 @@ def process_checkouts(db: Library, requests: DataFrame, strict: bool = False, st
     """
     judged = judge_checkouts(db, requests)
     start = max_key(db["loans"], "loan_id")
-    judged = dense_rank_by(judged, [], "seq", "_rank", F.col("accepted"))
+    judged = dense_rank_by(judged, [], "seq", "_rank", F.col("accepted"), bounds=column_bounds(requests, "seq"))
     judged = judged.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")
     ).select("seq", "book_id", "reader_id", "employee_id", "due_date", "loan_date", "accepted", "reason", "loan_id")
@@ -338,7 +339,7 @@ def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool
     )
     req = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     start = max_key(db["loans"], "loan_id")
-    req = dense_rank_by(req, [], "seq", "_rank", F.col("accepted"))
+    req = dense_rank_by(req, [], "seq", "_rank", F.col("accepted"), bounds=column_bounds(rows, "seq"))
     req = req.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")
     ).withColumn(
