@@ -588,3 +588,75 @@ SELECT r.reader_id,
     WHERE l.reader_id = r.reader_id AND NOT p.paid), 0) AS DECIMAL(20,2)) AS unpaid_amount
 FROM readers r
 """
+
+
+AGE_BUCKETS = [(1, 7, "1-7"), (8, 30, "8-30"), (31, 90, "31-90")]
+OLDEST_BUCKET = "over 90"
+
+
+def overdue_aging(db: Library, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unreturned loans past due, per genre and age bucket of days overdue.
+
+    A loan of a book with two genres counts in both; a loan whose book has no
+    genre tag counts under a null genre. Books need not exist in ``books``.
+    """
+    day = date_lit(as_of)
+    overdue = distinct_loans(
+        db["loans"].select("loan_id", "book_id", "due_date", "return_date")
+    ).filter(F.col("return_date").isNull() & (F.col("due_date") < day))
+    days_over = F.datediff(day, F.col("due_date"))
+    bucket = F.lit(OLDEST_BUCKET)
+    for lo, hi, name in reversed(AGE_BUCKETS):
+        bucket = F.when(days_over.between(lo, hi), F.lit(name)).otherwise(bucket)
+    tags = db["book_genres"].select("book_id", "genre_id").dropDuplicates()
+    return (
+        overdue.withColumn("age_bucket", bucket)
+        .join(tags, "book_id", "left")
+        .groupBy("genre_id", "age_bucket")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+
+
+OVERDUE_AGING_SQL = """
+WITH o AS (
+  SELECT DISTINCT loan_id, book_id, due_date FROM loans
+  WHERE return_date IS NULL AND due_date < DATE '2026-06-18'),
+b AS (
+  SELECT o.*, CASE WHEN DATE '2026-06-18' - due_date BETWEEN 1 AND 7 THEN '1-7'
+                   WHEN DATE '2026-06-18' - due_date BETWEEN 8 AND 30 THEN '8-30'
+                   WHEN DATE '2026-06-18' - due_date BETWEEN 31 AND 90 THEN '31-90'
+                   ELSE 'over 90' END AS age_bucket FROM o)
+SELECT t.genre_id, b.age_bucket, count(*) AS loans
+FROM b LEFT JOIN (SELECT DISTINCT book_id, genre_id FROM book_genres) t ON t.book_id = b.book_id
+GROUP BY t.genre_id, b.age_bucket
+"""
+
+
+def fine_collection_summary(db: Library) -> DataFrame:
+    """Fines raised per month of creation and reason, with what is paid and outstanding."""
+    zero = F.lit(0).cast("decimal(20,2)")
+    amount = F.col("amount").cast("decimal(20,2)")
+    return (
+        db["penalties"]
+        .select(F.trunc(F.to_date("created_at"), "month").alias("month"), "reason", "paid", amount.alias("amount"))
+        .groupBy("month", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("fines"),
+            F.sum(F.when(F.col("paid"), 1).otherwise(0)).cast("long").alias("paid_fines"),
+            F.coalesce(F.sum("amount"), zero).cast("decimal(20,2)").alias("amount"),
+            F.coalesce(F.sum(F.when(F.col("paid"), F.col("amount"))), zero).cast("decimal(20,2)").alias("paid_amount"),
+            F.coalesce(F.sum(F.when(~F.col("paid"), F.col("amount"))), zero)
+            .cast("decimal(20,2)")
+            .alias("outstanding_amount"),
+        )
+    )
+
+
+FINE_COLLECTION_SUMMARY_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, reason, count(*) AS fines,
+       CAST(sum(CASE WHEN paid THEN 1 ELSE 0 END) AS BIGINT) AS paid_fines,
+       CAST(COALESCE(sum(amount), 0) AS DECIMAL(20,2)) AS amount,
+       CAST(COALESCE(sum(CASE WHEN paid THEN amount END), 0) AS DECIMAL(20,2)) AS paid_amount,
+       CAST(COALESCE(sum(CASE WHEN NOT paid THEN amount END), 0) AS DECIMAL(20,2)) AS outstanding_amount
+FROM penalties GROUP BY 1, 2
+"""

@@ -560,3 +560,16 @@ def stream_authorize_requests_job(spark, tables_dir, out_dir=None):
         "request_id bigint, ts timestamp, login string, session_role string, table_name string, "
         "action string, allowed boolean"
     ).parquet(f"{run.dir}/labelled")
+
+
+# Further desk reports ------------------------------------------------------
+
+
+def overdue_aging_job(spark, tables_dir, as_of=AS_OF):
+    """Overdue loans per genre and age bucket, for desk follow-up."""
+    return reports.overdue_aging(_db(spark, tables_dir), as_of)
+
+
+def fine_collection_summary_job(spark, tables_dir):
+    """Fines raised, paid and outstanding per month and reason."""
+    return reports.fine_collection_summary(_db(spark, tables_dir))
