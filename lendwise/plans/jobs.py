@@ -185,9 +185,8 @@ def process_checkouts_job(spark, tables_dir, out_dir=None):
     """Apply the logged checkouts against stored stock; returns one outcome per request."""
     db = _db(spark, tables_dir)
     run = Run(spark, "process_checkouts", out_dir)
-    new_db, outcomes, _ = lifecycle.process_checkouts(
-        db, rq.checkout_requests(_log(spark, tables_dir)), stage=run.stage
-    )
+    requests = run.stage(rq.checkout_requests(_log(spark, tables_dir)), "requests")
+    new_db, outcomes, _ = lifecycle.process_checkouts(db, requests, stage=run.stage)
     run.write_library(new_db, ["books", "loans"])
     out = run.write(outcomes, "outcomes")
     run.publish()
@@ -198,9 +197,8 @@ def process_returns_job(spark, tables_dir, out_dir=None):
     """Apply the logged returns of snapshot loans; returns one outcome per request."""
     db = _db(spark, tables_dir)
     run = Run(spark, "process_returns", out_dir)
-    new_db, outcomes, _ = lifecycle.process_returns(
-        db, rq.snapshot_return_requests(_log(spark, tables_dir)), stage=run.stage
-    )
+    requests = run.stage(rq.snapshot_return_requests(_log(spark, tables_dir)), "requests")
+    new_db, outcomes, _ = lifecycle.process_returns(db, requests, stage=run.stage)
     run.write_library(new_db, ["books", "loans", "penalties"])
     out = run.write(outcomes, "outcomes")
     run.publish()

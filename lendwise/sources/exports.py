@@ -74,11 +74,10 @@ def write_clustered(db: Library, root: str) -> DataFrame:
         df = db[table]
         path = f"{root.rstrip('/')}/{table}"
         writer = None
-        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         if table == "books":
-            writer = df.repartitionByRange(parts, F.col("title").asc_nulls_last()).sortWithinPartitions("title").write
+            writer = df.repartitionByRange(F.col("title").asc_nulls_last()).sortWithinPartitions("title").write
         elif table in ("authors", "readers"):
-            writer = df.repartitionByRange(parts, F.col("last_name").asc_nulls_last()).sortWithinPartitions(
+            writer = df.repartitionByRange(F.col("last_name").asc_nulls_last()).sortWithinPartitions(
                 "last_name"
             ).write
         elif table == "loans":
@@ -86,7 +85,7 @@ def write_clustered(db: Library, root: str) -> DataFrame:
             # together and in book order, yet splits a very active reader
             # across several files instead of one oversized bucket.
             writer = (
-                df.repartitionByRange(parts, "reader_id", "book_id")
+                df.repartitionByRange("reader_id", "book_id")
                 .sortWithinPartitions("status", "reader_id", "book_id")
                 .write.partitionBy("status")
             )
