@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendwise import schema
 from lendwise.functions.columns import date_lit, derived_status, midnight
 from lendwise.functions.ranking import dense_rank_by
+from lendwise.operators.integrity import row_rules
 from lendwise.operators.lifecycle import max_key
 from lendwise.sources.tables import Library, distinct_loans
 
@@ -348,3 +349,65 @@ SELECT DISTINCT l.loan_id, l.reader_id + 1000000000000000 AS reader_id,
        WHEN l.due_date < DATE '2026-06-18' THEN 'overdue' ELSE 'active' END AS status
 FROM loans l WHERE l.reader_id IN (SELECT reader_id FROM readers)
 """
+
+
+def insert_rows(db: Library, table: str, rows: DataFrame, as_of=DEFAULT_AS_OF, order_by: str = "seq"):
+    """INSERT into any table, screened by its declared rules.
+
+    Omitted columns take their defaults; a serial key that is not given is
+    assigned after the largest in use, in ``order_by`` order, over accepted
+    rows. A row is refused with the first rule it breaks: a row rule
+    (not null, check, length), then a missing parent, then a primary or
+    natural key already in use or repeated earlier in the batch. Inserted
+    loans get their status derived; stock and fines are left alone.
+    Returns ``(new_db, outcomes)`` with ``order_by``, ``accepted``, ``reason``
+    and the row's key.
+    """
+    serial = schema.SERIAL_KEYS.get(table)
+    assign = serial is not None and serial not in rows.columns
+    filled = apply_defaults(table, rows, as_of, keep=(order_by,))
+    if table == "loans":
+        filled = filled.withColumn("status", derived_status(F.col("return_date"), F.col("due_date"), as_of))
+    rules = [(name, test) for name, test in row_rules(table) if not (assign and name == f"not_null.{serial}")]
+    reason = F.lit(None).cast("string")
+    for name, test in rules:
+        reason = F.coalesce(reason, F.when(test, F.lit(name)))
+    judged = filled.withColumn("reason", reason)
+    for child, col, parent, pcol, _ in schema.REFERENCES:
+        if child != table:
+            continue
+        ids = db[parent].select(F.col(pcol).alias(col)).distinct().withColumn(f"_has_{col}", F.lit(True))
+        judged = judged.join(ids, col, "left").withColumn(
+            "reason",
+            F.coalesce(
+                F.col("reason"),
+                F.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), F.lit(f"foreign_key.{col}")),
+            ),
+        ).drop(f"_has_{col}")
+    keys = [] if assign else [("primary_key", schema.PRIMARY_KEYS[table])]
+    keys += [("unique." + "+".join(cols), cols) for t, cols in schema.UNIQUE_KEYS if t == table]
+    for i, (name, cols) in enumerate(keys):
+        taken = db[table].select(*cols).dropna().distinct().withColumn(f"_taken{i}", F.lit(True))
+        firsts = (
+            judged.filter(F.col("reason").isNull()).dropna(subset=cols)
+            .groupBy(*cols).agg(F.min(order_by).alias(f"_first{i}"))
+        )
+        judged = judged.join(taken, cols, "left").join(firsts, cols, "left").withColumn(
+            "reason",
+            F.coalesce(
+                F.col("reason"),
+                F.when(F.col(f"_taken{i}") | (F.col(order_by) != F.col(f"_first{i}")), F.lit(name)),
+            ),
+        ).drop(f"_taken{i}", f"_first{i}")
+    judged = judged.withColumn("accepted", F.col("reason").isNull())
+    if assign:
+        start = next_key(db, table)
+        judged = dense_rank_by(judged, [], order_by, "_rank", F.col("accepted"))
+        judged = judged.withColumn(
+            serial, F.when(F.col("accepted"), F.lit(start) + F.col("_rank") - 1).cast("long")
+        ).drop("_rank")
+    key_cols = schema.PRIMARY_KEYS[table]
+    outcomes = judged.select(order_by, "accepted", "reason", *key_cols)
+    added = judged.filter(F.col("accepted")).select(*db[table].columns)
+    base = distinct_loans(db[table]) if table == "loans" else db[table]
+    return db.replace(**{table: base.unionByName(added)}), outcomes
