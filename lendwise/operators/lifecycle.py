@@ -36,6 +36,14 @@ def _raise_if_rejected(outcomes: DataFrame, strict: bool) -> None:
             raise RejectedRequests(", ".join(f"{r['seq']}: {r['reason']}" for r in bad))
 
 
+def _materialize(df: DataFrame, stage, name: str) -> DataFrame:
+    """Write ``df`` once before it feeds a ranking, which reads its input twice.
+
+    Uses the caller's ``stage`` (a run folder) or a reliable checkpoint.
+    """
+    return stage(df, name) if stage is not None else checkpointed(df)
+
+
 def max_key(df: DataFrame, col: str) -> int:
     """Largest key in use, 0 for an empty table (one partially aggregated scan)."""
     value = df.agg(F.max(col).alias("m")).first()["m"]
@@ -113,7 +121,7 @@ FROM loans
 """
 
 
-def new_late_fines(returned: DataFrame, penalties: DataFrame, created_at) -> DataFrame:
+def new_late_fines(returned: DataFrame, penalties: DataFrame, created_at, stage=None) -> DataFrame:
     """Automatic fines for late returns of loans that have no fine yet.
 
     ``returned`` has ``loan_id``, ``due_date`` and ``return_date`` (one row per
@@ -122,7 +130,7 @@ def new_late_fines(returned: DataFrame, penalties: DataFrame, created_at) -> Dat
     """
     candidates = returned.filter(F.col("return_date") > F.col("due_date"))
     bounds = column_bounds(candidates, "loan_id")
-    late = candidates.join(penalties.select("loan_id"), "loan_id", "left_anti")
+    late = _materialize(candidates.join(penalties.select("loan_id"), "loan_id", "left_anti"), stage, "late")
     start = max_key(penalties, "penalty_id")
     stamp = created_at if not isinstance(created_at, str) else midnight(date_lit(created_at))
     ranked = dense_rank_by(late, [], "loan_id", "_rank", bounds=bounds)
@@ -160,7 +168,7 @@ def _flag_found(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFr
     return df.join(ids, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def judge_checkouts(db: Library, requests: DataFrame) -> DataFrame:
+def judge_checkouts(db: Library, requests: DataFrame, stage=None) -> DataFrame:
     """Outcome of each checkout request (``seq``, ``book_id``, ``reader_id``,
     ``employee_id``, ``due_date``, ``loan_date``) against stored stock.
 
@@ -177,7 +185,7 @@ def judge_checkouts(db: Library, requests: DataFrame) -> DataFrame:
     has_nulls = F.col("reader_id").isNull() | F.col("employee_id").isNull() | F.col("due_date").isNull()
     early = F.col("due_date") < F.col("loan_date")
     valid = ~has_nulls & ~early & F.col("_reader") & F.col("_employee")
-    req = req.withColumn("_valid", valid)
+    req = _materialize(req.withColumn("_valid", valid), stage, "validated")
     req = running_count(req, ["book_id"], "seq", F.col("_valid"), "_taken", bounds=bounds)
     reason = (
         F.when(~F.col("_book"), F.lit("book_not_found"))
@@ -197,9 +205,10 @@ def process_checkouts(db: Library, requests: DataFrame, strict: bool = False, st
     dense over accepted requests in ``seq`` order, and stock drops by one per
     accepted request.
     """
-    judged = judge_checkouts(db, requests)
+    bounds = column_bounds(requests, "seq")
+    judged = _materialize(judge_checkouts(db, requests, stage), stage, "reasons")
     start = max_key(db["loans"], "loan_id")
-    judged = dense_rank_by(judged, [], "seq", "_rank", F.col("accepted"), bounds=column_bounds(requests, "seq"))
+    judged = dense_rank_by(judged, [], "seq", "_rank", F.col("accepted"), bounds=bounds)
     judged = judged.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")
     ).select("seq", "book_id", "reader_id", "employee_id", "due_date", "loan_date", "accepted", "reason", "loan_id")
@@ -227,7 +236,7 @@ def _apply_stock_delta(books: DataFrame, deltas: DataFrame, negative: bool) -> D
     )
 
 
-def judge_returns(db: Library, requests: DataFrame) -> DataFrame:
+def judge_returns(db: Library, requests: DataFrame, stage=None) -> DataFrame:
     """Outcome of each return request (``seq``, ``loan_id``, ``return_date``).
 
     The first request per loan is judged; survivors are ranked per book and
@@ -257,6 +266,7 @@ def judge_returns(db: Library, requests: DataFrame) -> DataFrame:
     books = db["books"].select(
         "book_id", (F.col("total_copies") - F.col("available_copies")).alias("_headroom")
     )
+    first = _materialize(first, stage, "first_requests")
     survivors = first.filter(F.col("_early").isNull())
     survivors = running_count(survivors, ["book_id"], "seq", None, "_before").join(
         books, "book_id", "left"
@@ -288,7 +298,7 @@ def process_returns(db: Library, requests: DataFrame, strict: bool = False, stag
 
     Returns ``(new_db, outcomes, judged)``. Fines are dated the return date.
     """
-    judged = judge_returns(db, requests).select(
+    judged = judge_returns(db, requests, stage).select(
         "seq", "loan_id", "return_date", "book_id", "due_date", "accepted", "reason"
     )
     judged = stage(judged, "judged") if stage is not None else checkpointed(judged)
@@ -339,7 +349,9 @@ def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool
     )
     req = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     start = max_key(db["loans"], "loan_id")
-    req = dense_rank_by(req, [], "seq", "_rank", F.col("accepted"), bounds=column_bounds(rows, "seq"))
+    bounds = column_bounds(rows, "seq")
+    req = _materialize(req, None, "screened")
+    req = dense_rank_by(req, [], "seq", "_rank", F.col("accepted"), bounds=bounds)
     req = req.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")
     ).withColumn(
