@@ -206,7 +206,7 @@ def audit_library_integrity(db: Library) -> DataFrame:
     )
 
 
-# Reference SQL for the audits, written out per rule from the declarations.
+# The audits as SQL, written out per rule from the declarations, for checking the Spark plans.
 
 
 def _sql_key(cols: list[str]) -> str:

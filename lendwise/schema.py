@@ -66,7 +66,7 @@ _COLUMNS = {
     ],
 }
 
-# Columns the source schema allows to be null; every other column is NOT NULL.
+# Columns the declared schema allows to be null; every other column is NOT NULL.
 NULLABLE = {
     "publishers": {"city", "country"},
     "genres": {"description"},

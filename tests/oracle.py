@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same files."""
+"""Comparing a Spark result with its SQL definition run by DuckDB over the same files."""
 
 import collections
 import datetime as dt

@@ -1,8 +1,8 @@
 """A one-command-at-a-time model of the circulation procedures, in plain Python.
 
 It applies checkouts and returns exactly as the stored procedures would, one
-call per command in seq order, and serves as the reference the Spark replay
-is tested against. It is deliberately naive and only suitable for small data.
+call per command in seq order, and serves as the expected result the Spark
+replay is tested against. It is deliberately naive and only suitable for small data.
 """
 
 from __future__ import annotations
