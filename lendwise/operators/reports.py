@@ -660,3 +660,54 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, reason, count(*)
        CAST(COALESCE(sum(CASE WHEN NOT paid THEN amount END), 0) AS DECIMAL(20,2)) AS outstanding_amount
 FROM penalties GROUP BY 1, 2
 """
+
+
+def _month(col: str):
+    return F.trunc(F.col(col), "month")
+
+
+def reader_turnover(db: Library) -> DataFrame:
+    """Per calendar month: readers registered, readers whose first loan fell in
+    the month, and readers whose last loan fell twelve months earlier (lapsed).
+
+    Months with none of the three are absent. Loans count once per distinct
+    row; loans of readers missing from ``readers`` still count.
+    """
+    per_reader = distinct_loans(db["loans"].select("loan_id", "reader_id", "loan_date")).groupBy("reader_id").agg(
+        F.min("loan_date").alias("first_loan"), F.max("loan_date").alias("last_loan")
+    )
+    registered = db["readers"].filter(F.col("registration_date").isNotNull()).select(
+        _month("registration_date").alias("month"), F.lit(1).alias("registered"), F.lit(0).alias("first_loans"),
+        F.lit(0).alias("lapsed"),
+    )
+    firsts = per_reader.select(
+        _month("first_loan").alias("month"), F.lit(0).alias("registered"), F.lit(1).alias("first_loans"),
+        F.lit(0).alias("lapsed"),
+    )
+    lapsed = per_reader.select(
+        F.add_months(_month("last_loan"), 12).alias("month"), F.lit(0).alias("registered"),
+        F.lit(0).alias("first_loans"), F.lit(1).alias("lapsed"),
+    )
+    return (
+        registered.unionByName(firsts).unionByName(lapsed)
+        .groupBy("month")
+        .agg(
+            F.sum("registered").cast("long").alias("registered"),
+            F.sum("first_loans").cast("long").alias("first_loans"),
+            F.sum("lapsed").cast("long").alias("lapsed"),
+        )
+    )
+
+
+READER_TURNOVER_SQL = """
+WITH r AS (SELECT reader_id, min(loan_date) AS first_loan, max(loan_date) AS last_loan
+           FROM (SELECT DISTINCT * FROM loans) l GROUP BY reader_id),
+e AS (
+  SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, 1 AS registered, 0 AS first_loans, 0 AS lapsed
+  FROM readers WHERE registration_date IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('month', first_loan) AS DATE), 0, 1, 0 FROM r
+  UNION ALL SELECT CAST(date_trunc('month', last_loan) + INTERVAL 12 MONTH AS DATE), 0, 0, 1 FROM r)
+SELECT month, CAST(sum(registered) AS BIGINT) AS registered, CAST(sum(first_loans) AS BIGINT) AS first_loans,
+       CAST(sum(lapsed) AS BIGINT) AS lapsed
+FROM e GROUP BY month
+"""

@@ -571,3 +571,8 @@ def overdue_aging_job(spark, tables_dir, as_of=AS_OF):
 def fine_collection_summary_job(spark, tables_dir):
     """Fines raised, paid and outstanding per month and reason."""
     return reports.fine_collection_summary(_db(spark, tables_dir))
+
+
+def reader_turnover_job(spark, tables_dir):
+    """Readers registered, starting to borrow and lapsing, per month."""
+    return reports.reader_turnover(_db(spark, tables_dir))
