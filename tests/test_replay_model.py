@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from conftest import data_dir
 from lendwise import schema
-from lendwise.operators import replay
+from lendwise.operators import lifecycle, replay
 from lendwise.sources.tables import load_library, read_table
 from seed import T, command_log, seed_library, seed_rows
 from sequential_model import replay_model
@@ -75,3 +75,50 @@ def test_replay_matches_model_on_random_logs(spark, cmds):
         [r.asDict() for r in frame.collect()],
     )
     _compare(new_db, outcomes, expected)
+
+
+request = st.tuples(
+    st.sampled_from([1, 2, 3, 5, 99, None]),   # book (5 has no copy, 99 is unknown)
+    st.sampled_from([1, 2, 4, 99, None]),      # reader (4 inactive, 99 unknown)
+    st.sampled_from([1, 3, 99, None]),         # employee
+    st.sampled_from([-1, 0, 14, None]),        # due offset from the loan date
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(request, min_size=1, max_size=30))
+def test_batch_checkouts_match_one_at_a_time(spark, reqs):
+    rows = [
+        (i, book, reader, emp, None if due is None else T + dt.timedelta(days=due), T)
+        for i, (book, reader, emp, due) in enumerate(reqs, start=1)
+    ]
+    frame = spark.createDataFrame(
+        rows, "seq bigint, book_id bigint, reader_id bigint, employee_id bigint, due_date date, loan_date date"
+    )
+    _, out, _ = lifecycle.process_checkouts(seed_library(spark), frame)
+    got = {r.seq: (r.reason, r.loan_id) for r in out.collect()}
+    # One call at a time: stock is checked first, then the constraints.
+    stock = {b[0]: b[4] for b in seed_rows()["books"]}
+    expected, next_loan = {}, 4
+    for seq, book, reader, emp, due, day in rows:
+        if book not in stock:
+            reason = "book_not_found"
+        elif stock[book] <= 0:
+            reason = "book_unavailable"
+        elif reader is None or emp is None or due is None:
+            reason = "null_value"
+        elif due < day:
+            reason = "due_before_loan"
+        elif reader not in (1, 2, 3, 4):
+            reason = "reader_not_found"
+        elif emp not in (1, 2, 3):
+            reason = "employee_not_found"
+        else:
+            reason = None
+        loan = None
+        if reason is None:
+            stock[book] -= 1
+            next_loan += 1
+            loan = next_loan
+        expected[seq] = (reason, loan)
+    assert got == expected
