@@ -367,26 +367,37 @@ def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool
     return db.replace(loans=distinct_loans(db["loans"]).unionByName(new_loans)), outcomes
 
 
-def update_loans(db: Library, changes: DataFrame, as_of=DEFAULT_AS_OF):
+def update_loans(db: Library, changes: DataFrame, as_of=DEFAULT_AS_OF, stage=None):
     """Set return dates directly (``loan_id``, ``return_date`` per row).
 
     Status is re-derived on every touched row, and assigning a return date
     fines a late loan that has no fine yet, even if the date is unchanged.
-    Stock is left alone.
+    Stock is left alone. The judged changes are materialised once; the
+    per-change result and the fines come from them, and only the new loans
+    table joins the full loans.
     """
     loans = distinct_loans(db["loans"])
     found = changes.join(
-        loans.select("loan_id", "loan_date", "due_date", F.lit(True).alias("_loan")), "loan_id", "left"
+        loans.select(
+            "loan_id", "loan_date", "due_date", F.col("return_date").alias("_old_return"),
+            F.col("status").alias("_old_status"), F.lit(True).alias("_loan"),
+        ),
+        "loan_id",
+        "left",
     )
     reason = F.when(F.col("_loan").isNull(), F.lit("loan_not_found")).when(
         F.col("return_date") < F.col("loan_date"), F.lit("return_before_loan")
     )
-    judged = found.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    ok = judged.filter(F.col("accepted")).select(
-        "loan_id", F.col("return_date").alias("_new_return"), F.lit(True).alias("_touched")
+    judged = _materialize(
+        found.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()), stage, "changes"
+    )
+    ok = judged.filter(F.col("accepted"))
+    fines = new_late_fines(
+        ok.select("loan_id", "due_date", "return_date"), db["penalties"], midnight(date_lit(as_of)), stage
     )
-    updated = (
-        loans.join(ok, "loan_id", "left")
+    touched = ok.select("loan_id", F.col("return_date").alias("_new_return"), F.lit(True).alias("_touched"))
+    new_loans = (
+        loans.join(touched, "loan_id", "left")
         .withColumn("return_date", F.when(F.col("_touched"), F.col("_new_return")).otherwise(F.col("return_date")))
         .withColumn(
             "status",
@@ -394,18 +405,15 @@ def update_loans(db: Library, changes: DataFrame, as_of=DEFAULT_AS_OF):
                 F.col("status")
             ),
         )
+        .select(*db["loans"].columns)
     )
-    fines = new_late_fines(
-        updated.filter(F.col("_touched")).select("loan_id", "due_date", "return_date"),
-        db["penalties"],
-        midnight(date_lit(as_of)),
-    )
-    new_loans = updated.select(*db["loans"].columns)
-    result = (
-        judged.select("loan_id", "accepted", "reason")
-        .join(new_loans.select("loan_id", "return_date", "status"), "loan_id", "left")
-        .join(fines.select("loan_id", F.col("amount").alias("fine_amount")), "loan_id", "left")
-        .select("loan_id", "accepted", "reason", "return_date", "status", "fine_amount")
+    result = judged.join(fines.select("loan_id", F.col("amount").alias("fine_amount")), "loan_id", "left").select(
+        "loan_id", "accepted", "reason",
+        F.when(F.col("accepted"), F.col("return_date")).otherwise(F.col("_old_return")).alias("return_date"),
+        F.when(F.col("accepted"), derived_status(F.col("return_date"), F.col("due_date"), as_of))
+        .otherwise(F.col("_old_status"))
+        .alias("status"),
+        "fine_amount",
     )
     new_db = db.replace(loans=new_loans, penalties=db["penalties"].unionByName(fines))
     return new_db, result

@@ -226,7 +226,7 @@ def update_loans_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     db = _db(spark, tables_dir)
     run = Run(spark, "update_loans", out_dir)
     changes = rq.first_return_dates(_log(spark, tables_dir))
-    new_db, result = lifecycle.update_loans(db, changes, as_of)
+    new_db, result = lifecycle.update_loans(db, changes, as_of, stage=run.stage)
     result = run.stage(result, "result")
     run.write_library(new_db, ["loans", "penalties"])
     run.publish()
