@@ -711,3 +711,29 @@ SELECT month, CAST(sum(registered) AS BIGINT) AS registered, CAST(sum(first_loan
        CAST(sum(lapsed) AS BIGINT) AS lapsed
 FROM e GROUP BY month
 """
+
+
+def genre_seasonality(db: Library) -> DataFrame:
+    """Loans per genre and calendar month of the year, across all years.
+
+    A loan of a book with two genres counts in both; tags need not point to an
+    existing book. Only combinations with loans appear.
+    """
+    loans = distinct_loans(db["loans"].select("loan_id", "book_id", "loan_date")).filter(
+        F.col("loan_date").isNotNull()
+    )
+    tags = db["book_genres"].select("book_id", "genre_id").dropDuplicates()
+    return (
+        loans.join(tags, "book_id", "inner")
+        .groupBy("genre_id", F.month("loan_date").alias("month_of_year"))
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+
+
+GENRE_SEASONALITY_SQL = """
+SELECT bg.genre_id, CAST(month(l.loan_date) AS INTEGER) AS month_of_year, count(*) AS loans
+FROM (SELECT DISTINCT * FROM loans) l
+JOIN (SELECT DISTINCT book_id, genre_id FROM book_genres) bg ON bg.book_id = l.book_id
+WHERE l.loan_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -576,3 +576,8 @@ def fine_collection_summary_job(spark, tables_dir):
 def reader_turnover_job(spark, tables_dir):
     """Readers registered, starting to borrow and lapsing, per month."""
     return reports.reader_turnover(_db(spark, tables_dir))
+
+
+def genre_seasonality_job(spark, tables_dir):
+    """Loans per genre and month of the year, to plan stock by season."""
+    return reports.genre_seasonality(_db(spark, tables_dir))
