@@ -10,8 +10,6 @@ such as the largest key in use.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -281,10 +279,6 @@ WHERE b.publisher_id IN (SELECT publisher_id FROM gone)
 """
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def next_key(db: Library, table: str) -> int:
     return max_key(db[table], schema.SERIAL_KEYS[table]) + 1
 

@@ -1,12 +1,14 @@
 """CSV round trip, clustered layout and the shape of the physical plans."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lendwise.operators import reports
 from lendwise.plans import jobs
+from lendwise.sources import storage
 from lendwise.sources.exports import export_csv, read_csv_export, read_clustered, write_clustered
 from lendwise.sources.tables import load_library
 
@@ -26,7 +28,7 @@ def test_csv_round_trip_keeps_blanks_quotes_nulls_and_empty_strings(spark, scrat
     path = export_csv(df, f"{scratch_dir}/ledger.csv", single_file=True)
     back = read_csv_export(spark, path, jobs.LEDGER_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    text = "".join(open(p).read() for p in __import__("glob").glob(f"{path}/*.csv"))
+    text = "".join(open(p).read() for p in glob.glob(f"{path}/*.csv"))
     assert text.startswith("reader_first_name,reader_last_name,book_title,")
     assert '"Say ""hi"", then leave"' in text and '""' in text
 
@@ -68,3 +70,13 @@ def test_no_python_outside_the_replay(spark):
     for df in [reports.reader_history(db), reports.loans_per_genre(db), reports.reader_account_statement(db)]:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_runs_are_published_only_after_their_writes(spark, scratch_dir):
+    run = storage.new_run_dir(spark, "example", scratch_dir)
+    assert not storage.is_published(spark, run)
+    storage.write_table(spark.range(3), f"{run}/tables", "numbers")
+    assert not storage.is_published(spark, run)
+    storage.publish(spark, run, ["numbers"])
+    assert storage.is_published(spark, run)
+    assert storage.new_run_dir(spark, "example", scratch_dir) != run
