@@ -459,9 +459,10 @@ def delete_cascade_job(spark, tables_dir, out_dir=None):
 def delete_set_null_job(spark, tables_dir, out_dir=None):
     """Delete publishers repeating an earlier publisher's name; their books lose the reference."""
     db = _db(spark, tables_dir)
-    firsts = db["publishers"].groupBy("name").agg(F.min("publisher_id").alias("_first"))
+    named = db["publishers"].filter(F.col("name").isNotNull())
+    firsts = named.groupBy("name").agg(F.min("publisher_id").alias("_first"))
     keys = (
-        db["publishers"].join(firsts, "name")
+        named.join(firsts, "name")
         .filter(F.col("publisher_id") > F.col("_first"))
         .select("publisher_id")
     )
