@@ -292,13 +292,21 @@ def _replay_run(spark, tables_dir, run: Run):
         "seq", "kind", F.lit(False).alias("accepted"), F.col("problem").alias("reason"),
         F.lit(None).cast("long").alias("loan_id"),
     )
-    return db, new_db, outcomes.unionByName(refused), screened
+    return db, new_db, outcomes.unionByName(refused), screened, fines
+
+
+def replay_touched_keys(new_db: Library, outcomes: DataFrame, fines: DataFrame) -> dict:
+    """The only keys a replay can change: loans it made or returned, their
+    books, and the fines it appended."""
+    loan_ids = outcomes.filter(F.col("accepted")).select("loan_id").distinct()
+    books = distinct_loans(new_db["loans"].select("loan_id", "book_id")).join(loan_ids, "loan_id", "left_semi")
+    return {"loans": loan_ids, "books": books.select("book_id"), "penalties": fines.select("penalty_id")}
 
 
 def replay_circulation_job(spark, tables_dir, out_dir=None):
     """Apply the whole interleaved log in seq order; returns the outcome log."""
     run = Run(spark, "replay_circulation", out_dir)
-    _, new_db, outcomes, screened = _replay_run(spark, tables_dir, run)
+    _, new_db, outcomes, screened, _ = _replay_run(spark, tables_dir, run)
     run.write(screened.filter(F.col("problem").isNotNull()).select("seq", "problem", "copies"), "quarantine")
     out = run.write(outcomes, "outcomes")
     run.write_library(new_db, ["books", "loans", "penalties"])
@@ -309,15 +317,16 @@ def replay_circulation_job(spark, tables_dir, out_dir=None):
 def circulation_outcome_counts_job(spark, tables_dir, out_dir=None):
     """Commands per kind and reason in a replay of the whole log."""
     run = Run(spark, "circulation_outcome_counts", out_dir)
-    _, _, outcomes, _ = _replay_run(spark, tables_dir, run)
+    _, _, outcomes, _, _ = _replay_run(spark, tables_dir, run)
     return replay.outcome_counts(run.stage(outcomes, "outcomes"))
 
 
 def preview_changes_job(spark, tables_dir, out_dir=None):
     """Rows a replay of the log would insert, update or delete; writes no lending table."""
     run = Run(spark, "preview_changes", out_dir)
-    before, after, _, _ = _replay_run(spark, tables_dir, run)
-    return run.stage(commands.preview_changes(before, after), "changes")
+    before, after, outcomes, _, fines = _replay_run(spark, tables_dir, run)
+    touched = replay_touched_keys(after, run.stage(outcomes, "outcomes"), run.stage(fines, "fines"))
+    return run.stage(commands.preview_changes(before, after, touched), "changes")
 
 
 # Table writes -------------------------------------------------------------

@@ -6,11 +6,11 @@ import glob
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from lendwise.operators import reports
+from lendwise.operators import commands, replay, reports
 from lendwise.plans import jobs
 from lendwise.sources import storage
 from lendwise.sources.exports import export_csv, read_csv_export, read_clustered, write_clustered
-from lendwise.sources.tables import load_library
+from lendwise.sources.tables import load_library, read_table
 
 
 def _plan(df) -> str:
@@ -80,3 +80,13 @@ def test_runs_are_published_only_after_their_writes(spark, scratch_dir):
     storage.publish(spark, run, ["numbers"])
     assert storage.is_published(spark, run)
     assert storage.new_run_dir(spark, "example", scratch_dir) != run
+
+
+def test_preview_limited_to_touched_keys_equals_full_diff(spark):
+    folder = data_dir("odd")
+    db = load_library(spark, folder)
+    new_db, outcomes, fines = replay.replay(db, read_table(spark, folder, "circulation_log"))
+    full = commands.preview_changes(db, new_db)
+    limited = commands.preview_changes(db, new_db, jobs.replay_touched_keys(new_db, outcomes, fines))
+    assert sorted(map(tuple, limited.collect())) == sorted(map(tuple, full.collect()))
+    assert full.count() > 0
