@@ -1,5 +1,6 @@
 """The Spark replay equals applying the commands one at a time in plain Python."""
 
+import collections
 import datetime as dt
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from conftest import data_dir
 from lendwise import schema
-from lendwise.operators import lifecycle, replay
+from lendwise.operators import lifecycle, replay, reports
 from lendwise.sources.tables import load_library, read_table
 from seed import T, command_log, seed_library, seed_rows
 from sequential_model import replay_model
@@ -122,3 +123,29 @@ def test_batch_checkouts_match_one_at_a_time(spark, reqs):
             loan = next_loan
         expected[seq] = (reason, loan)
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_genre_readership_estimate_within_five_percent(spark, scale):
+    db = load_library(spark, data_dir(scale))
+    exact = {r.genre_id: r.readers for r in reports.loans_per_genre(db).collect()}
+    estimate = {r.genre_id: r.readers_estimate for r in reports.approx_genre_readership(db).collect()}
+    assert set(exact) == set(estimate)
+    for genre, n in exact.items():
+        if n == 0:
+            assert estimate[genre] == 0
+        else:
+            assert abs(estimate[genre] - n) <= 0.05 * n, (genre, n, estimate[genre])
+
+
+def test_outcome_counts_match_model(spark):
+    folder = data_dir("sf0.01")
+    db = load_library(spark, folder)
+    _, outcomes, _ = replay.replay(db, read_table(spark, folder, "circulation_log"))
+    got = {(r.kind, r.reason): r.commands for r in replay.outcome_counts(outcomes).collect()}
+    loans = {r["loan_id"]: r for r in _rows(folder, "loans")}
+    model, _, _, _ = replay_model(
+        _rows(folder, "books"), _rows(folder, "readers"), _rows(folder, "employees"), list(loans.values()),
+        _rows(folder, "penalties"), _rows(folder, "circulation_log"),
+    )
+    assert got == dict(collections.Counter((kind, reason) for _, kind, _, reason, _ in model))
