@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from conftest import data_dir
 from lendwise import schema
 from lendwise.operators import lifecycle, replay, reports
+from lendwise.plans import jobs
 from lendwise.sources.tables import load_library, read_table
 from seed import T, command_log, seed_library, seed_rows
 from sequential_model import replay_model
@@ -149,3 +150,31 @@ def test_outcome_counts_match_model(spark):
         _rows(folder, "penalties"), _rows(folder, "circulation_log"),
     )
     assert got == dict(collections.Counter((kind, reason) for _, kind, _, reason, _ in model))
+
+
+def test_preview_matches_model_diff(spark):
+    folder = data_dir("sf0.01")
+    got = {(r.table_name, r.key, r.change) for r in jobs.preview_changes_job(spark, folder).collect()}
+    loans = {r["loan_id"]: r for r in _rows(folder, "loans")}
+    books = _rows(folder, "books")
+    penalties = _rows(folder, "penalties")
+    _, new_loans, new_books, new_pen = replay_model(
+        books, _rows(folder, "readers"), _rows(folder, "employees"), list(loans.values()), penalties,
+        _rows(folder, "circulation_log"),
+    )
+    want = set()
+    for table, key, before, after in [
+        ("loans", "loan_id", list(loans.values()), new_loans),
+        ("books", "book_id", books, new_books),
+        ("penalties", "penalty_id", penalties, new_pen),
+    ]:
+        b = {r[key]: r for r in before}
+        a = {r[key]: r for r in after}
+        for k in set(b) | set(a):
+            if k not in b:
+                want.add((table, k, "insert"))
+            elif k not in a:
+                want.add((table, k, "delete"))
+            elif b[k] != a[k]:
+                want.add((table, k, "update"))
+    assert got == want
