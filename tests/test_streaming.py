@@ -3,10 +3,12 @@
 import pyarrow.parquet as pq
 
 from conftest import data_dir
+from lendwise import schema
 from lendwise.operators import access, replay
 from lendwise.sources.tables import load_library, read_table
 from lendwise.streaming.access import start_access_stream
 from lendwise.streaming.circulation import start_circulation_stream
+from seed import T, command_log, days, seed_library
 
 
 def _split(table_path, out_dir, parts, order_by=None):
@@ -77,3 +79,20 @@ def test_access_stream_outputs_each_request_once(spark, scratch_dir, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/labelled").collect())
     want = sorted(tuple(r) for r in access.authorize_requests(read_table(spark, folder, "access_log")).collect())
     assert got == want
+
+
+def test_stream_refuses_conflicting_copies(spark, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    db = seed_library(spark)
+    for t in schema.TABLE_ORDER:
+        db[t].write.parquet(f"{tables}/{t}.parquet")
+    log = command_log(spark, [
+        (1, T, "checkout", 3, 2, 1, days(14), None, None),
+        (2, T, "checkout", 1, 2, 1, days(14), None, None),
+        (2, T, "checkout", 4, 2, 1, days(14), None, None),   # same seq, different book
+    ])
+    log.write.parquet(f"{scratch_dir}/log")
+    q, state = start_circulation_stream(spark, tables, f"{scratch_dir}/stream", source=f"{scratch_dir}/log")
+    q.awaitTermination()
+    got = {r.seq: (r.accepted, r.reason) for r in state.outcomes().collect()}
+    assert got == {1: (True, None), 2: (False, "conflicting_copies")}
