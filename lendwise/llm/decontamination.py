@@ -25,6 +25,7 @@ EDITS = 0.1
 #: Characters of benchmark text that one task holds at a time.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
+STRETCH = 64
 
 
 def plain(text: str | None) -> str:
@@ -85,6 +86,9 @@ class ItemIndex:
         self.first = np.append(first, len(codes))
         self.item = np.repeat(np.arange(len(items)), [len(codes) for _, codes in found])[order]
         self.position = np.concatenate([np.arange(len(codes)) for _, codes in found] or [np.zeros(0, dtype=np.int64)])[order]
+        # A text that holds an item has, in some stretch of STRETCH characters, this many of the item's q-grams.
+        self.longest = int((length + self.budget).max(initial=0))
+        self.dense = int((self.bound // -(-(length + self.budget) // STRETCH)).min(initial=STRETCH))
         self.known = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.known[self._slot(self.codes)] = True
 
@@ -99,13 +103,16 @@ class ItemIndex:
         if not len(codes) or not len(self.codes):
             return []
         at = np.flatnonzero(self.known[self._slot(codes)])
+        at = self._promising(at)
+        if not len(at):
+            return []
         place = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         real = self.codes[place] == codes[at]
         at, place = at[real], place[real]
         many = self.first[place + 1] - self.first[place]
         hit = np.repeat(self.first[place], many) + np.arange(many.sum()) - np.repeat(many.cumsum() - many, many)
         item = self.item[hit]
-        diagonal = np.repeat(at, many) - self.position[hit] + len(max(self.chars, key=len))
+        diagonal = np.repeat(at, many) - self.position[hit] + self.longest
         half = self.budget[item] + 1
         bands = []
         for moved in (0, 1):  # two sets of bands, each 2 (e + 1) diagonals wide, moved by half a width
@@ -113,7 +120,7 @@ class ItemIndex:
             owner = keys >> 40
             full = counts >= self.bound[owner]
             low = (keys & ((1 << 40) - 1)) * 2 * (self.budget[owner] + 1) - moved * (self.budget[owner] + 1)
-            bands += zip(owner[full].tolist(), (low[full] - len(max(self.chars, key=len))).tolist())
+            bands += zip(owner[full].tolist(), (low[full] - self.longest).tolist())
         found: dict[int, tuple[int, int, int]] = {}
         for k, start in sorted(set(bands)):
             if self.ids[k] in found and found[self.ids[k]][1] == 0:
@@ -126,6 +133,18 @@ class ItemIndex:
                 found[self.ids[k]] = (self.ids[k], *best)
         return sorted(found.values())
 
+    def _promising(self, at: np.ndarray) -> np.ndarray:
+        """Of the positions of known q-grams, those within an item's length of a dense stretch."""
+        if len(at) < self.dense:
+            return at[:0]
+        stretch = at[: len(at) - self.dense + 1][at[self.dense - 1 :] - at[: len(at) - self.dense + 1] < STRETCH]
+        if not len(stretch):
+            return stretch
+        after = np.searchsorted(stretch, at)
+        ahead = stretch[np.minimum(after, len(stretch) - 1)] - at
+        behind = at - stretch[np.maximum(after - 1, 0)]
+        return at[(np.abs(ahead) <= self.longest + STRETCH) | (np.abs(behind) <= self.longest + STRETCH)]
+
     def _align(self, k: int, chars: np.ndarray, start: int) -> tuple[int, int] | None:
         """Align item ``k`` with the text around the diagonals from ``start`` up."""
         budget = int(self.budget[k])
