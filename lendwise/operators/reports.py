@@ -178,7 +178,7 @@ def never_borrowed_books(db: Library) -> DataFrame:
     return (
         db["books"]
         .select("book_id", "title", "isbn")
-        .join(db["loans"].select("book_id"), "book_id", "left_anti")
+        .join(db["loans"].select("book_id").distinct(), "book_id", "left_anti")
         .orderBy(F.col("title").asc_nulls_last(), "book_id")
     )
 
@@ -234,7 +234,7 @@ SELECT first_name, last_name, email, 'employee' AS person_type FROM employees
 
 def books_not_on_loan(db: Library) -> DataFrame:
     """Books with no loan stored as active or overdue (not the same as in stock)."""
-    out = db["loans"].filter(F.col("status").isin(OPEN_STATUSES)).select("book_id")
+    out = db["loans"].filter(F.col("status").isin(OPEN_STATUSES)).select("book_id").distinct()
     return (
         db["books"]
         .select("book_id", "title")
@@ -470,15 +470,18 @@ GROUP BY g.genre_id, g.name
 """
 
 
-def approx_genre_readership(db: Library, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct borrowers per genre from a HyperLogLog++ sketch.
+def approx_genre_readership(db: Library, sketch_bits: int = 14) -> DataFrame:
+    """Distinct borrowers per genre from a HyperLogLog sketch of 2^``sketch_bits`` registers.
 
-    With a 1% relative standard deviation, a 5% error is five standard
-    deviations away. The sketches merge map-side, so a popular genre costs
-    one small sketch per task rather than a shuffle of its readers.
+    With 14 bits the standard error is below 1%, so a 5% error is over five
+    standard deviations away. The sketches merge map-side, and repeated loans
+    or tags cannot change them, so nothing is de-duplicated first.
     """
-    sketch = _genre_loans(db).groupBy("genre_id").agg(
-        F.approx_count_distinct("reader_id", rsd=relative_sd).alias("estimate")
+    sketch = (
+        db["loans"].select("book_id", "reader_id")
+        .join(db["book_genres"].select("book_id", "genre_id"), "book_id")
+        .groupBy("genre_id")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("reader_id", sketch_bits)).alias("estimate"))
     )
     return (
         db["genres"]
@@ -666,11 +669,12 @@ def _month(col: str):
     return F.trunc(F.col(col), "month")
 
 
-def reader_turnover(db: Library) -> DataFrame:
+def reader_turnover(db: Library, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per calendar month: readers registered, readers whose first loan fell in
     the month, and readers whose last loan fell twelve months earlier (lapsed).
 
-    Months with none of the three are absent. Loans count once per distinct
+    Months with none of the three, and months after the one of ``as_of``, are
+    absent: nobody has lapsed before the time has passed. Loans count once per distinct
     row; loans of readers missing from ``readers`` still count.
     """
     per_reader = distinct_loans(db["loans"].select("loan_id", "reader_id", "loan_date")).groupBy("reader_id").agg(
@@ -690,6 +694,7 @@ def reader_turnover(db: Library) -> DataFrame:
     )
     return (
         registered.unionByName(firsts).unionByName(lapsed)
+        .filter(F.col("month") <= F.lit(as_of).cast("date"))
         .groupBy("month")
         .agg(
             F.sum("registered").cast("long").alias("registered"),
@@ -709,7 +714,7 @@ e AS (
   UNION ALL SELECT CAST(date_trunc('month', last_loan) + INTERVAL 12 MONTH AS DATE), 0, 0, 1 FROM r)
 SELECT month, CAST(sum(registered) AS BIGINT) AS registered, CAST(sum(first_loans) AS BIGINT) AS first_loans,
        CAST(sum(lapsed) AS BIGINT) AS lapsed
-FROM e GROUP BY month
+FROM e WHERE month <= DATE '2026-06-18' GROUP BY month
 """
 
 
@@ -737,3 +742,48 @@ JOIN (SELECT DISTINCT book_id, genre_id FROM book_genres) bg ON bg.book_id = l.b
 WHERE l.loan_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def copy_utilisation(db: Library, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per book and month, the share of copy-days on loan before ``as_of``.
+
+    A loan takes one copy from its loan date up to, not including, its return
+    date; an unreturned loan takes it until ``as_of``. Loans are cut into months
+    before they are summed. Shares above 1 show loans that stored stock does not
+    explain; books without copies have a null share.
+    """
+    end = F.lit(as_of).cast("date")
+    month_after = F.add_months("month", 1)
+    loans = (
+        distinct_loans(db["loans"].select("loan_id", "book_id", "loan_date", "return_date"))
+        .withColumn("until", F.least(F.coalesce("return_date", end), end))
+        .filter(F.col("until") > F.col("loan_date"))
+    )
+    months = F.sequence(F.trunc("loan_date", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))
+    used = (
+        loans.withColumn("month", F.explode(months))
+        .withColumn("days", F.datediff(F.least("until", month_after), F.greatest("loan_date", "month")))
+        .groupBy("book_id", "month")
+        .agg(F.sum("days").alias("loan_days"))
+    )
+    copy_days = F.col("total_copies").cast("long") * F.datediff(F.least(month_after, end), F.col("month"))
+    return (
+        db["books"].select("book_id", "total_copies").join(used, "book_id")
+        .withColumn("copy_days", copy_days)
+        .select(
+            "book_id", "month", "loan_days", "copy_days",
+            F.when(F.col("total_copies") >= 1, F.col("loan_days") / F.col("copy_days")).alias("utilisation"),
+        )
+    )
+
+
+COPY_UTILISATION_SQL = """
+WITH l AS (SELECT DISTINCT loan_id, book_id, loan_date,
+                  least(coalesce(return_date, DATE '2026-06-18'), DATE '2026-06-18') AS until FROM loans),
+d AS (SELECT book_id, unnest(generate_series(loan_date, until - 1, INTERVAL 1 DAY)) AS day FROM l WHERE until > loan_date),
+m AS (SELECT book_id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS loan_days FROM d GROUP BY 1, 2),
+c AS (SELECT m.*, b.total_copies,
+             CAST(b.total_copies AS BIGINT) * (least(CAST(month + INTERVAL 1 MONTH AS DATE), DATE '2026-06-18') - month) AS copy_days
+      FROM m JOIN books b USING (book_id))
+SELECT book_id, month, loan_days, copy_days, CASE WHEN total_copies >= 1 THEN loan_days / copy_days END AS utilisation FROM c
+"""

@@ -159,12 +159,15 @@ def update_rows(db: Library, table: str, changes: DataFrame, key: str, as_of=DEF
 def update_key_cascade(db: Library, table: str, mapping: DataFrame, as_of=DEFAULT_AS_OF):
     """Change parent keys (``old``, ``new``) and carry them into every child.
 
-    A mapping whose new key is already in use is refused. Rewritten loans get
+    A mapping whose new key is already in use, or is wanted for several old
+    keys, is refused. Rewritten loans get
     their status re-derived. Returns ``(new_db, accepted_mapping, rewritten_loans)``.
     """
     key = schema.PRIMARY_KEYS[table][0]
     in_use = db[table].select(F.col(key).alias("new")).distinct()
-    accepted = mapping.select("old", "new").dropDuplicates(["old"]).join(in_use, "new", "left_anti")
+    wanted = mapping.select("old", "new").dropDuplicates(["old"])
+    shared = wanted.groupBy("new").count().filter("count > 1").select("new")
+    accepted = wanted.join(in_use.unionByName(shared), "new", "left_anti")
     tables = {table: _remap(db[table], key, accepted)}
     rewritten = None
     for child, col, parent, _, _ in schema.REFERENCES:
@@ -195,7 +198,7 @@ def purge_inactive_readers(db: Library):
     deleted = (
         db["readers"]
         .filter(~F.col("is_active"))
-        .join(db["loans"].select("reader_id"), "reader_id", "left_anti")
+        .join(db["loans"].select("reader_id").distinct(), "reader_id", "left_anti")
     )
     remaining = db["readers"].join(deleted.select("reader_id"), "reader_id", "left_anti")
     return db.replace(readers=remaining), deleted.select("reader_id", "first_name", "last_name", "email")

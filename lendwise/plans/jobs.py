@@ -583,9 +583,14 @@ def fine_collection_summary_job(spark, tables_dir):
     return reports.fine_collection_summary(_db(spark, tables_dir))
 
 
-def reader_turnover_job(spark, tables_dir):
-    """Readers registered, starting to borrow and lapsing, per month."""
-    return reports.reader_turnover(_db(spark, tables_dir))
+def reader_turnover_job(spark, tables_dir, as_of=AS_OF):
+    """Readers registered, starting to borrow and lapsing, per month up to ``as_of``."""
+    return reports.reader_turnover(_db(spark, tables_dir), as_of)
+
+
+def copy_utilisation_job(spark, tables_dir, as_of=AS_OF):
+    """Share of copy-days on loan per book and month, to spot short and idle titles."""
+    return reports.copy_utilisation(_db(spark, tables_dir), as_of)
 
 
 def genre_seasonality_job(spark, tables_dir):

@@ -75,10 +75,10 @@ def write_clustered(db: Library, root: str) -> DataFrame:
         path = f"{root.rstrip('/')}/{table}"
         writer = None
         if table == "books":
-            writer = df.repartitionByRange(F.col("title").asc_nulls_last()).sortWithinPartitions("title").write
+            writer = df.repartitionByRange(F.col("title").asc_nulls_last()).sortWithinPartitions(F.col("title").asc_nulls_last()).write
         elif table in ("authors", "readers"):
             writer = df.repartitionByRange(F.col("last_name").asc_nulls_last()).sortWithinPartitions(
-                "last_name"
+                F.col("last_name").asc_nulls_last()
             ).write
         elif table == "loans":
             # Range partitioning on (reader, book) keeps each reader's loans
@@ -108,7 +108,7 @@ def write_clustered(db: Library, root: str) -> DataFrame:
 def read_clustered(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a table written by ``write_clustered`` with its declared column order."""
     cols = [f.name for f in schema.SCHEMAS[table].fields]
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}").select(*cols)
+    return spark.read.schema(schema.SCHEMAS[table]).parquet(f"{root.rstrip('/')}/{table}").select(*cols)
 
 
 WRITE_CLUSTERED_LAYOUT_SQL = "\nUNION ALL\n".join(

@@ -10,12 +10,12 @@ and are reported by the integrity audit rather than enforced here.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import schema
 from lendwise.operators.integrity import broken_rules, row_rules
+from lendwise.sources.storage import written
 from lendwise.sources.tables import read_table
 
 
@@ -37,23 +37,19 @@ def trim_to_limits(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def load_table(spark: SparkSession, src: str, table: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Return ``(raw, loaded, quarantined, screened)`` for one table.
+def load_table(spark: SparkSession, src: str, table: str, stage_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return ``(raw, loaded, quarantined)`` for one table.
 
     ``quarantined`` carries the table's columns plus ``rules``, the names of
-    the rules each row breaks. The screened rows are persisted (memory, then
-    local disk) so the loaded and quarantined outputs share one
-    de-duplication; a lost executor simply recomputes its part. Call
-    ``screened.unpersist()`` once both are written.
+    the rules each row breaks. The screened rows are written once under
+    ``stage_dir``, in the shared run folder, and both outputs read them there.
     """
     raw = read_table(spark, src, table)
     distinct = raw.dropDuplicates()
-    screened = distinct.withColumn("rules", broken_rules(row_rules(table))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    screened = written(distinct.withColumn("rules", broken_rules(row_rules(table))), stage_dir, table)
     loaded = trim_to_limits(screened.filter(F.size("rules") == 0).drop("rules"), table)
     quarantined = screened.filter(F.size("rules") > 0)
-    return raw, loaded, quarantined, screened
+    return raw, loaded, quarantined
 
 
 def load_library_tables(spark: SparkSession, src: str, out: str) -> DataFrame:
@@ -65,10 +61,9 @@ def load_library_tables(spark: SparkSession, src: str, out: str) -> DataFrame:
     """
     counts = []
     for table in schema.TABLE_ORDER:
-        raw, loaded, quarantined, screened = load_table(spark, src, table)
+        raw, loaded, quarantined = load_table(spark, src, table, f"{out}/_stage")
         loaded.write.mode("errorifexists").parquet(f"{out}/tables/{table}.parquet")
         quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine/{table}")
-        screened.unpersist()
         tag = F.lit(table).alias("table_name")
         zero = F.lit(0).cast("long")
         n = F.count(F.lit(1)).cast("long")

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.sources.tables import Library, read_table, table_path
+from lendwise import schema
+from lendwise.sources.tables import Library, load_library, read_table, table_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,12 +69,35 @@ def publish(spark: SparkSession, run_dir: str, tables: list[str]) -> None:
     marker.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/_published")
 
 
-def is_published(spark: SparkSession, run_dir: str) -> bool:
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None if its path does not exist; any other error is raised."""
     try:
-        spark.read.schema("table_name string").json(f"{run_dir}/_published").limit(1).collect()
-        return True
-    except Exception:
-        return False
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def published_tables(spark: SparkSession, run_dir: str) -> list[str] | None:
+    """The tables of a published run, or None if the run was never published."""
+    marker = read_if_present(lambda: spark.read.schema("table_name string").json(f"{run_dir}/_published"))
+    return None if marker is None else [row.table_name for row in marker.collect()]
+
+
+def is_published(spark: SparkSession, run_dir: str) -> bool:
+    return published_tables(spark, run_dir) is not None
+
+
+def open_run(spark: SparkSession, run_dir: str, source_dir: str) -> Library:
+    """The library as a published run left it: its tables, and the source's for all others."""
+    names = published_tables(spark, run_dir)
+    if names is None:
+        raise ValueError(f"{run_dir} has not been published")
+    changed = {
+        t: spark.read.schema(schema.SCHEMAS[t]).parquet(f"{run_dir}/tables/{t}") for t in names if t in schema.SCHEMAS
+    }
+    return load_library(spark, source_dir).replace(**changed)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -48,15 +48,15 @@ def test_replay_matches_model_on_tables(spark, scale):
 command = st.tuples(
     st.sampled_from(["checkout", "checkout", "return", "return", "renew"]),
     st.integers(0, 12),            # day offset
-    st.sampled_from([1, 3, 5, 99]),  # book (99 is unknown)
-    st.sampled_from([1, 2, 99, None]),
+    st.sampled_from([11, 12, 12, 13, 99]),  # book (99 is unknown)
+    st.sampled_from([41, 43, 99, None]),
     st.integers(-2, 20),           # due offset
-    st.sampled_from([None, 1, 2, 3, 4, 5, 6, 7, 8, 99]),  # loan id, some made by the log
+    st.sampled_from([None, 61, 62, 63, 64, 66, 67, 68, 69, 70, 99]),  # loan id, some made by the log
     st.integers(0, 40),            # checkout seq pick
 )
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(command, min_size=1, max_size=40))
 def test_replay_matches_model_on_random_logs(spark, cmds):
     log = []
@@ -64,7 +64,7 @@ def test_replay_matches_model_on_random_logs(spark, cmds):
         d = T + dt.timedelta(days=day)
         due_date = d + dt.timedelta(days=due)
         checkout_seq = pick if (kind == "return" and loan is None and pick) else None
-        log.append((i, d, kind, book, reader, 1, due_date, loan if kind == "return" else None, checkout_seq))
+        log.append((i, d, kind, book, reader, 51, due_date, loan if kind == "return" else None, checkout_seq))
     # Keep seq order and date order together, as a real log has.
     log.sort(key=lambda c: (c[1], c[0]))
     log = [(i,) + c[1:] for i, c in enumerate(log, start=1)]
@@ -80,9 +80,9 @@ def test_replay_matches_model_on_random_logs(spark, cmds):
 
 
 request = st.tuples(
-    st.sampled_from([1, 2, 3, 5, 99, None]),   # book (5 has no copy, 99 is unknown)
-    st.sampled_from([1, 2, 4, 99, None]),      # reader (4 inactive, 99 unknown)
-    st.sampled_from([1, 3, 99, None]),         # employee
+    st.sampled_from([11, 12, 13, 14, 99, None]),   # book (13 has no copy, 99 is unknown)
+    st.sampled_from([41, 42, 43, 99, None]),      # reader (43 inactive, 99 unknown)
+    st.sampled_from([51, 52, 99, None]),         # employee
     st.sampled_from([-1, 0, 14, None]),        # due offset from the loan date
 )
 
@@ -101,7 +101,7 @@ def test_batch_checkouts_match_one_at_a_time(spark, reqs):
     got = {r.seq: (r.reason, r.loan_id) for r in out.collect()}
     # One call at a time: stock is checked first, then the constraints.
     stock = {b[0]: b[4] for b in seed_rows()["books"]}
-    expected, next_loan = {}, 4
+    expected, next_loan = {}, 65
     for seq, book, reader, emp, due, day in rows:
         if book not in stock:
             reason = "book_not_found"
@@ -111,9 +111,9 @@ def test_batch_checkouts_match_one_at_a_time(spark, reqs):
             reason = "null_value"
         elif due < day:
             reason = "due_before_loan"
-        elif reader not in (1, 2, 3, 4):
+        elif reader not in (41, 42, 43, 44):
             reason = "reader_not_found"
-        elif emp not in (1, 2, 3):
+        elif emp not in (51, 52):
             reason = "employee_not_found"
         else:
             reason = None

@@ -1,13 +1,14 @@
 """The streams give the batch results however the input is cut, across a restart."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_dir
 from lendwise import schema
 from lendwise.operators import access, replay
 from lendwise.sources.tables import load_library, read_table
 from lendwise.streaming.access import start_access_stream
-from lendwise.streaming.circulation import start_circulation_stream
+from lendwise.streaming.circulation import CirculationState, start_circulation_stream
 from seed import T, command_log, days, seed_library
 
 
@@ -81,15 +82,27 @@ def test_access_stream_outputs_each_request_once(spark, scratch_dir, tmp_path):
     assert got == want
 
 
+def test_a_read_error_is_not_an_empty_state(spark, scratch_dir, monkeypatch):
+    state = CirculationState(spark, data_dir("sf0.001"), f"{scratch_dir}/state")
+    assert state.latest_below(5) is None and state.outcomes_below(5) is None
+
+    def unreadable():
+        raise OSError("the storage does not answer")
+
+    monkeypatch.setattr(state, "committed_versions", unreadable)
+    with pytest.raises(OSError):
+        state.latest_below(5)
+
+
 def test_stream_refuses_conflicting_copies(spark, scratch_dir):
     tables = f"{scratch_dir}/tables"
     db = seed_library(spark)
     for t in schema.TABLE_ORDER:
         db[t].write.parquet(f"{tables}/{t}.parquet")
     log = command_log(spark, [
-        (1, T, "checkout", 3, 2, 1, days(14), None, None),
-        (2, T, "checkout", 1, 2, 1, days(14), None, None),
-        (2, T, "checkout", 4, 2, 1, days(14), None, None),   # same seq, different book
+        (1, T, "checkout", 12, 42, 51, days(14), None, None),
+        (2, T, "checkout", 11, 42, 51, days(14), None, None),
+        (2, T, "checkout", 14, 42, 51, days(14), None, None),   # same seq, different book
     ])
     log.write.parquet(f"{scratch_dir}/log")
     q, state = start_circulation_stream(spark, tables, f"{scratch_dir}/stream", source=f"{scratch_dir}/log")
