@@ -56,6 +56,12 @@ def metadata(documents: DataFrame) -> list[Column]:
     return [_coordinate(values[name]).alias(name) for name in DIMENSIONS]
 
 
+def literal_rows(session: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of plain values as a table that needs no Python to be read."""
+    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return session.range(1).select(F.inline(values.cast(f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
+
+
 def grow_tree(rows: DataFrame, shards: int, slack: float = 0.001) -> list[list[Split]]:
     """The splits of each level, from ``size`` and the coordinates of every row.
 
@@ -93,9 +99,10 @@ def _weighted_cuts(placed: DataFrame, level: list[tuple[int, str, float]], toler
     dimension = {node: name for node, name, _ in level}
     cuts: dict[int, int] = {}
     while state:
-        open_bins = session.createDataFrame(
+        open_bins = literal_rows(
+            session,
             [(node, dimension[node], start, max(0, bits - BIN_BITS), bits, float(wanted)) for node, (start, bits, wanted) in state.items()],
-            "node long, dimension string, start long, step long, bits long, wanted double",
+            "node bigint, dimension string, start bigint, step bigint, bits bigint, wanted double",
         )
         inside = placed.join(F.broadcast(open_bins), "node").withColumn("offset", chosen - F.col("start"))
         bins = (
@@ -123,8 +130,10 @@ def descend(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
     """Add ``node``: where each row lies below the given levels of splits."""
     rows = rows.withColumn("node", F.lit(0).cast("long"))
     for level in levels:
-        splits = rows.sparkSession.createDataFrame(
-            [(s.node, s.dimension, s.cut, s.right) for s in level], "node long, dimension string, cut long, right_node long"
+        splits = literal_rows(
+            rows.sparkSession,
+            [(s.node, s.dimension, s.cut, s.right) for s in level],
+            "node bigint, dimension string, cut bigint, right_node bigint",
         )
         value = F.coalesce(*[F.when(F.col("dimension") == name, F.col(name)) for name in DIMENSIONS])
         moved = F.when(value >= F.col("cut"), F.col("right_node")).otherwise(F.col("node"))
