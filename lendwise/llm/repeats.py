@@ -30,10 +30,10 @@ STRETCH = SHORTEST - GRAM + 1
 
 
 class WordHashes(dict):
-    """Remembers the hash of each word; forgets all when it has seen a million words."""
+    """Remembers the hash of each word; forgets all at 250,000 words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value

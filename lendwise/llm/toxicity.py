@@ -50,14 +50,14 @@ def terms(word: str) -> list[str]:
 
 
 class WordKinds(dict):
-    """Remembers each word's kinds; forgets all when it has seen a million words."""
+    """Remembers each word's kinds; forgets all at 250,000 words."""
 
     def __init__(self, lexicon: frozenset[str]):
         super().__init__()
         self.lexicon, self.address = lexicon, frozenset(ADDRESS)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         bare = word.strip(EDGES)
         low = bare.lower()
