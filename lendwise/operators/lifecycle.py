@@ -327,7 +327,7 @@ def process_returns(db: Library, requests: DataFrame, strict: bool = False, stag
     return db.replace(loans=loans, books=books, penalties=penalties), outcomes, judged
 
 
-def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool = False):
+def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool = False, stage=None):
     """Insert loan rows directly, screened by the table's rules.
 
     Status is derived on insert; stock is neither checked nor changed, and no
@@ -350,7 +350,7 @@ def insert_loans(db: Library, rows: DataFrame, as_of=DEFAULT_AS_OF, strict: bool
     req = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     start = max_key(db["loans"], "loan_id")
     bounds = column_bounds(rows, "seq")
-    req = _materialize(req, None, "screened")
+    req = _materialize(req, stage, "screened")
     req = dense_rank_by(req, [], "seq", "_rank", F.col("accepted"), bounds=bounds)
     req = req.withColumn(
         "loan_id", F.when(F.col("accepted"), F.lit(start) + F.col("_rank")).cast("long")

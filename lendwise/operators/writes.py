@@ -84,11 +84,13 @@ def insert_if_absent(existing: DataFrame, batch: DataFrame, key: str, order_by:
     )
 
 
-def adjust_stock(db: Library, deltas: DataFrame):
+def adjust_stock(db: Library, deltas: DataFrame, stage=None):
     """Apply one net ``delta`` per book to ``available_copies``.
 
     A result outside ``0..total_copies`` is refused and leaves the book
-    unchanged; unknown books are refused. Returns ``(new_db, outcomes)``.
+    unchanged; unknown books are refused. ``stage(df, name)`` may store the
+    outcomes, so that the new table reads them instead of judging again.
+    Returns ``(new_db, outcomes)``.
     """
     net = deltas.groupBy("book_id").agg(F.sum("delta").cast("long").alias("delta"))
     books = db["books"].select("book_id", "available_copies", "total_copies", F.lit(True).alias("_found"))
@@ -102,6 +104,7 @@ def adjust_stock(db: Library, deltas: DataFrame):
         "book_id", "delta", "accepted", "reason",
         F.when(F.col("accepted"), new).otherwise(F.col("available_copies")).cast("int").alias("available_copies"),
     )
+    outcomes = outcomes if stage is None else stage(outcomes, "judged")
     applied = outcomes.filter(F.col("accepted")).select("book_id", F.col("available_copies").alias("_new"))
     new_books = (
         db["books"]
@@ -193,15 +196,20 @@ def _remap(df: DataFrame, key: str, accepted: DataFrame) -> DataFrame:
     return df.join(m, key, "left").withColumn(key, F.coalesce(F.col("_new"), F.col(key))).select(*df.columns)
 
 
-def purge_inactive_readers(db: Library):
-    """Delete inactive readers with no loan at all. Returns ``(new_db, deleted)``."""
+def purge_inactive_readers(db: Library, stage=None):
+    """Delete inactive readers with no loan at all. Returns ``(new_db, deleted)``.
+
+    ``stage(df, name)`` may store the deleted readers before they are taken out.
+    """
     deleted = (
         db["readers"]
         .filter(~F.col("is_active"))
         .join(db["loans"].select("reader_id").distinct(), "reader_id", "left_anti")
+        .select("reader_id", "first_name", "last_name", "email")
     )
+    deleted = deleted if stage is None else stage(deleted, "deleted")
     remaining = db["readers"].join(deleted.select("reader_id"), "reader_id", "left_anti")
-    return db.replace(readers=remaining), deleted.select("reader_id", "first_name", "last_name", "email")
+    return db.replace(readers=remaining), deleted
 
 
 PURGE_INACTIVE_READERS_SQL = """
@@ -215,12 +223,13 @@ def restricting_children(table: str) -> list[tuple[str, str, str]]:
     return [(c, col, pcol) for c, col, p, pcol, action in schema.REFERENCES if p == table and action == "restrict"]
 
 
-def delete_rows(db: Library, table: str, keys: DataFrame):
+def delete_rows(db: Library, table: str, keys: DataFrame, stage=None):
     """DELETE by key with the declared referential actions.
 
     A key still referenced by a restricting child is refused with
     ``referenced_by_<child>``. Deleting the others removes cascading children
     (bridge rows of a book, fines of a loan) and clears set-null references.
+    ``stage(df, name)`` may store the outcomes, which every new table reads.
     Returns ``(new_db, outcomes, removed)`` where ``removed`` maps each
     cascading child table to the rows it lost (with the parent key).
     """
@@ -234,6 +243,7 @@ def delete_rows(db: Library, table: str, keys: DataFrame):
         flagged = flagged.join(refs.withColumn(tag, F.lit(True)), key, "left")
         reason = F.coalesce(reason, F.when(F.col(tag), F.lit(f"referenced_by_{child}")))
     outcomes = flagged.select(key, reason.alias("reason")).withColumn("deleted", F.col("reason").isNull())
+    outcomes = outcomes if stage is None else stage(outcomes, "judged")
     gone = outcomes.filter(F.col("deleted")).select(key)
     tables = {table: db[table].join(gone, key, "left_anti")}
     removed = {}

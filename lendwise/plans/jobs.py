@@ -210,13 +210,9 @@ def insert_loans_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     db = _db(spark, tables_dir)
     run = Run(spark, "insert_loans", out_dir)
     rows = rq.checkout_requests(_log(spark, tables_dir))
-    new_db, outcomes = lifecycle.insert_loans(db, rows, as_of)
+    new_db, outcomes = lifecycle.insert_loans(db, rows, as_of, stage=run.stage)
     outcomes = run.stage(outcomes, "outcomes")
-    new_loans = outcomes.filter(F.col("accepted")).join(rows, "seq").select(
-        "loan_id", "book_id", "reader_id", "employee_id", "loan_date", "due_date",
-        F.lit(None).cast("date").alias("return_date"), "status",
-    )
-    run.write(distinct_loans(db["loans"]).unionByName(new_loans), "loans")
+    run.write_library(new_db, ["loans"])
     run.publish()
     return outcomes
 
@@ -281,26 +277,24 @@ def validate_circulation_log_job(spark, tables_dir, out_dir=None):
     return out
 
 
-def _replay_run(spark, tables_dir, run: Run):
-    """Screen the log, replay what passes, and add outcomes for conflicting copies."""
-    db = _db(spark, tables_dir)
+def _screened_log(spark, tables_dir, run: Run):
+    """The screened log, the commands to apply, and outcomes that refuse conflicting copies."""
     screened = run.stage(commands.screen_commands(_log(spark, tables_dir)), "screened")
     conflicting = screened.filter(F.col("problem") == "conflicting_copies")
     applicable = screened.join(conflicting.select("seq"), "seq", "left_anti").select(*commands.LOG_COLUMNS)
-    new_db, outcomes, fines = replay.replay(db, applicable, stage=run.stage)
     refused = conflicting.select(
         "seq", "kind", F.lit(False).alias("accepted"), F.col("problem").alias("reason"),
         F.lit(None).cast("long").alias("loan_id"),
     )
-    return db, new_db, outcomes.unionByName(refused), screened, fines
+    return screened, applicable, refused
 
 
-def replay_touched_keys(new_db: Library, outcomes: DataFrame, fines: DataFrame) -> dict:
-    """The only keys a replay can change: loans it made or returned, their
-    books, and the fines it appended."""
-    loan_ids = outcomes.filter(F.col("accepted")).select("loan_id").distinct()
-    books = distinct_loans(new_db["loans"].select("loan_id", "book_id")).join(loan_ids, "loan_id", "left_semi")
-    return {"loans": loan_ids, "books": books.select("book_id"), "penalties": fines.select("penalty_id")}
+def _replay_run(spark, tables_dir, run: Run):
+    """Screen the log, replay what passes, and add outcomes for conflicting copies."""
+    db = _db(spark, tables_dir)
+    screened, applicable, refused = _screened_log(spark, tables_dir, run)
+    new_db, outcomes, fines = replay.replay(db, applicable, stage=run.stage)
+    return db, new_db, outcomes.unionByName(refused), screened, fines
 
 
 def replay_circulation_job(spark, tables_dir, out_dir=None):
@@ -317,15 +311,16 @@ def replay_circulation_job(spark, tables_dir, out_dir=None):
 def circulation_outcome_counts_job(spark, tables_dir, out_dir=None):
     """Commands per kind and reason in a replay of the whole log."""
     run = Run(spark, "circulation_outcome_counts", out_dir)
-    _, _, outcomes, _, _ = _replay_run(spark, tables_dir, run)
-    return replay.outcome_counts(run.stage(outcomes, "outcomes"))
+    _, applicable, refused = _screened_log(spark, tables_dir, run)
+    outcomes, _, _ = replay.judge(_db(spark, tables_dir), applicable, stage=run.stage)
+    return replay.outcome_counts(outcomes.unionByName(refused))
 
 
 def preview_changes_job(spark, tables_dir, out_dir=None):
     """Rows a replay of the log would insert, update or delete; writes no lending table."""
     run = Run(spark, "preview_changes", out_dir)
     before, after, outcomes, _, fines = _replay_run(spark, tables_dir, run)
-    touched = replay_touched_keys(after, run.stage(outcomes, "outcomes"), run.stage(fines, "fines"))
+    touched = replay.touched_keys(after, run.stage(outcomes, "outcomes"), run.stage(fines, "fines"))
     return run.stage(commands.preview_changes(before, after, touched), "changes")
 
 
@@ -347,15 +342,8 @@ def adjust_stock_job(spark, tables_dir, out_dir=None):
         .select("book_id", F.lit(1).alias("delta"))
     )
     run = Run(spark, "adjust_stock", out_dir)
-    new_db, outcomes = writes.adjust_stock(db, taken.unionByName(back))
-    outcomes = run.stage(outcomes, "outcomes")
-    applied = outcomes.filter(F.col("accepted")).select("book_id", F.col("available_copies").alias("_new"))
-    books = (
-        db["books"].join(applied, "book_id", "left")
-        .withColumn("available_copies", F.coalesce(F.col("_new"), F.col("available_copies")))
-        .select(*db["books"].columns)
-    )
-    run.write(books, "books")
+    new_db, outcomes = writes.adjust_stock(db, taken.unionByName(back), stage=run.stage)
+    run.write_library(new_db, ["books"])
     run.publish()
     return outcomes
 
@@ -425,9 +413,8 @@ def purge_inactive_readers_job(spark, tables_dir, out_dir=None):
     """Delete inactive readers with no loan history; returns the deleted readers."""
     db = _db(spark, tables_dir)
     run = Run(spark, "purge_inactive_readers", out_dir)
-    new_db, deleted = writes.purge_inactive_readers(db)
-    deleted = run.stage(deleted, "deleted")
-    run.write(db["readers"].join(deleted.select("reader_id"), "reader_id", "left_anti"), "readers")
+    new_db, deleted = writes.purge_inactive_readers(db, stage=run.stage)
+    run.write_library(new_db, ["readers"])
     run.publish()
     return deleted
 
@@ -437,10 +424,8 @@ def delete_restrict_job(spark, tables_dir, out_dir=None):
     db = _db(spark, tables_dir)
     keys = db["authors"].filter(F.col("birth_date").isNull()).select("author_id")
     run = Run(spark, "delete_restrict", out_dir)
-    new_db, outcomes, _ = writes.delete_rows(db, "authors", keys)
-    outcomes = run.stage(outcomes, "outcomes")
-    gone = outcomes.filter(F.col("deleted")).select("author_id")
-    run.write(db["authors"].join(gone, "author_id", "left_anti"), "authors")
+    new_db, outcomes, _ = writes.delete_rows(db, "authors", keys, stage=run.stage)
+    run.write_library(new_db, ["authors"])
     run.publish()
     return outcomes
 
@@ -450,7 +435,7 @@ def delete_cascade_job(spark, tables_dir, out_dir=None):
     db = _db(spark, tables_dir)
     keys = db["books"].filter(F.col("total_copies") <= 0).select("book_id")
     run = Run(spark, "delete_cascade", out_dir)
-    new_db, outcomes, removed = writes.delete_rows(db, "books", keys)
+    new_db, outcomes, removed = writes.delete_rows(db, "books", keys, stage=run.stage)
     counts = outcomes
     for child, name in [("book_authors", "authors_removed"), ("book_genres", "genres_removed")]:
         per_book = removed[child].groupBy("book_id").agg(F.count(F.lit(1)).alias(name))
@@ -458,9 +443,7 @@ def delete_cascade_job(spark, tables_dir, out_dir=None):
             name, F.coalesce(F.col(name), F.lit(0)).cast("long")
         )
     result = run.stage(counts.select("book_id", "deleted", "reason", "authors_removed", "genres_removed"), "outcomes")
-    gone = result.filter(F.col("deleted")).select("book_id")
-    for t in ["books", "book_authors", "book_genres"]:
-        run.write(db[t].join(gone, "book_id", "left_anti"), t)
+    run.write_library(new_db, ["books", "book_authors", "book_genres"])
     run.publish()
     return result
 
@@ -476,7 +459,7 @@ def delete_set_null_job(spark, tables_dir, out_dir=None):
         .select("publisher_id")
     )
     run = Run(spark, "delete_set_null", out_dir)
-    new_db, outcomes, removed = writes.delete_rows(db, "publishers", keys)
+    new_db, outcomes, removed = writes.delete_rows(db, "publishers", keys, stage=run.stage)
     cleared = run.stage(
         removed["books"].select("book_id", F.col("publisher_id").alias("former_publisher_id")), "cleared"
     )

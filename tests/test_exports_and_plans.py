@@ -87,6 +87,6 @@ def test_preview_limited_to_touched_keys_equals_full_diff(spark):
     db = load_library(spark, folder)
     new_db, outcomes, fines = replay.replay(db, read_table(spark, folder, "circulation_log"))
     full = commands.preview_changes(db, new_db)
-    limited = commands.preview_changes(db, new_db, jobs.replay_touched_keys(new_db, outcomes, fines))
+    limited = commands.preview_changes(db, new_db, replay.touched_keys(new_db, outcomes, fines))
     assert sorted(map(tuple, limited.collect())) == sorted(map(tuple, full.collect()))
     assert full.count() > 0

@@ -109,3 +109,33 @@ def test_stream_refuses_conflicting_copies(spark, scratch_dir):
     q.awaitTermination()
     got = {r.seq: (r.accepted, r.reason) for r in state.outcomes().collect()}
     assert got == {1: (True, None), 2: (False, "conflicting_copies")}
+
+
+def test_small_batches_write_only_what_they_change(spark, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    db = seed_library(spark)
+    for t in schema.TABLE_ORDER:
+        db[t].write.parquet(f"{tables}/{t}.parquet")
+    commands = [
+        (1, T, "checkout", 12, 42, 51, days(14), None, None),
+        (2, days(3), "return", None, None, None, None, 61, None),    # late, but fined already
+        (3, days(20), "return", None, None, None, None, None, 1),    # six days late
+        (4, days(21), "checkout", 12, 41, 51, days(35), None, None),
+        (5, days(22), "return", None, None, None, None, 67, None),   # the loan that command 4 made
+    ]
+    for command in commands:
+        command_log(spark, [command]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+    want, outcomes, _ = replay.replay(db, command_log(spark, commands))
+    for compact_every in (2, 50):
+        root = f"{scratch_dir}/stream-{compact_every}"
+        q, state = start_circulation_stream(
+            spark, tables, root, source=f"{scratch_dir}/log", max_files_per_trigger=1, compact_every=compact_every
+        )
+        q.awaitTermination()
+        assert sorted(map(repr, state.outcomes().collect())) == sorted(map(repr, outcomes.collect()))
+        final = state.final_tables()
+        for t in ["loans", "books", "penalties"]:
+            assert sorted(map(repr, final[t].collect())) == sorted(map(repr, want[t].collect())), (compact_every, t)
+    # One loan and one book per command; only the third made a fine.
+    for t, rows in {"loans": 5, "books": 5, "penalties": 1}.items():
+        assert spark.read.parquet(f"{root}/changes/{t}").count() == rows, t

@@ -13,7 +13,7 @@ from lendwise.sources.exports import read_clustered, write_clustered
 from lendwise.sources.loader import load_library_tables
 from lendwise.sources.storage import open_run
 from lendwise.sources.tables import load_library, read_table
-from seed import T, days, seed_library
+from seed import T, command_log, days, seed_library
 
 
 def rows(df):
@@ -64,3 +64,48 @@ def test_clustered_layout_keeps_declared_types(spark, scratch_dir):
     for table in schema.TABLE_ORDER:
         back = read_clustered(spark, f"{scratch_dir}/layout", table)
         assert back.dtypes == db[table].dtypes and rows(back) == rows(db[table]), table
+
+
+def test_write_jobs_publish_the_tables_that_their_outcomes_describe(spark, scratch_dir):
+    db = seed_library(spark)
+    for table in schema.TABLE_ORDER:
+        db[table].write.parquet(f"{scratch_dir}/in/{table}.parquet")
+    command_log(spark, [
+        (1, T, "checkout", 12, 42, 51, days(14), None, None),
+        (2, T, "checkout", 13, 42, 51, days(14), None, None),   # no copy left
+        (3, T, "checkout", 99, 42, 51, days(14), None, None),   # no such book
+        (4, T, "return", None, None, None, None, 65, None),
+    ]).write.parquet(f"{scratch_dir}/in/circulation_log.parquet")
+
+    def after(job, name):
+        job(spark, f"{scratch_dir}/in", out_dir=f"{scratch_dir}/{name}")
+        (run,) = glob.glob(f"{scratch_dir}/{name}/**/run-*", recursive=True)
+        return open_run(spark, run, f"{scratch_dir}/in")
+
+    def column(frame, name):
+        return sorted(row[name] for row in frame.collect())
+
+    stock = {r.book_id: r.available_copies for r in after(jobs.adjust_stock_job, "stock")["books"].collect()}
+    assert stock == {11: 3, 12: 0, 13: 0, 14: 2}
+    loans = after(jobs.insert_loans_job, "insert")["loans"]
+    assert [tuple(r)[:4] for r in loans.filter("loan_id > 65").orderBy("loan_id").collect()] == [(66, 12, 42, 51), (67, 13, 42, 51)]
+    assert rows(loans.filter("loan_id <= 65")) == rows(db["loans"])
+    assert column(after(jobs.purge_inactive_readers_job, "purge")["readers"], "reader_id") == [41, 42, 44]
+    # Author 32 has no birth date, but books name them.
+    assert column(after(jobs.delete_restrict_job, "restrict")["authors"], "author_id") == [31, 32]
+
+
+def test_deleted_books_take_their_links_along(spark, scratch_dir):
+    db = seed_library(spark)
+    none_left = F.when(F.col("book_id").isin(12, 13), 0).otherwise(F.col("total_copies")).cast("int")
+    db = db.replace(books=db["books"].withColumn("total_copies", none_left))
+    for table in schema.TABLE_ORDER:
+        db[table].write.parquet(f"{scratch_dir}/in/{table}.parquet")
+    result = jobs.delete_cascade_job(spark, f"{scratch_dir}/in", out_dir=f"{scratch_dir}/out")
+    assert sorted((r.book_id, r.deleted, r.authors_removed, r.genres_removed) for r in result.collect()) == [
+        (12, True, 2, 1), (13, False, 0, 0),
+    ]
+    (run,) = glob.glob(f"{scratch_dir}/out/**/run-*", recursive=True)
+    left = open_run(spark, run, f"{scratch_dir}/in")
+    for table in ("books", "book_authors", "book_genres"):
+        assert rows(left[table]) == rows(db[table].filter("book_id <> 12")), table
