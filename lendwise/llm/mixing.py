@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lendwise.sources.storage import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICES = 1 << 14
+#: Slices of keys for each unit of their logarithm.
+SLICES = 1 << 10
 #: One row per source is sent to every executor up to this many sources.
 BROADCAST_SOURCES = 10_000
 
@@ -36,13 +37,13 @@ def text_quality(text: str = "text") -> Column:
 
 def sampling_key(weight: Column, seed: int) -> Column:
     """An exponential draw divided by ``weight``, fixed by ``doc_id`` and ``seed``."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     return -F.log(uniform) / weight
 
 
 def key_slice() -> Column:
-    """Slices of ``key`` in rising order, about equally full."""
-    return F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int")
+    """Slices of ``key`` in rising order; whatever the weights, none holds over a two-thousandth of a large source."""
+    return F.floor(F.log("key") * SLICES).cast("int")
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:

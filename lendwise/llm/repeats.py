@@ -15,6 +15,7 @@ that touch are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -66,6 +67,19 @@ def suffix_starts(words: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, n
     return starts, gram[starts].view(np.int64)
 
 
+class Suffix(NamedTuple):
+    context: int
+    gram: int
+    doc_id: int
+    everywhere: bool  # whether several documents hold this context
+    after: list[str]
+    before: list[str]
+
+    def only_in(self, other: Suffix) -> bool:
+        """Whether both stand in the same document and nowhere else."""
+        return self.doc_id == other.doc_id and not self.everywhere and not other.everywhere
+
+
 def common_start(a: list[str], b: list[str]) -> int:
     """How many words the two lists share from their start."""
     for i, (x, y) in enumerate(zip(a, b)):
@@ -118,32 +132,71 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     placed = texts.join(by_document, "doc_id").mapInPandas(in_context, "doc_id long, start int, gram long, after string, before string")
     suffixes = written(placed.withColumn("context", F.xxhash64("after", "before")), run, "suffixes")
-    contexts = suffixes.groupBy("gram", "after", "before", "context").agg((F.min("doc_id") < F.max("doc_id")).alias("everywhere"), F.min("doc_id").alias("doc_id"))
-    forward, backward = (Window.partitionBy("gram").orderBy(*by) for by in (("after", "before"), ("before", "after")))
-    suffix = F.struct("after", "before", "doc_id", "everywhere")
-    beside = F.array(*[step(suffix).over(order) for order in (forward, backward) for step in (F.lag, F.lead)])
-    neighbours = contexts.select("context", "after", "before", "doc_id", "everywhere", beside.alias("beside"))
+    contexts = written(
+        suffixes.groupBy("gram", "after", "before", "context").agg(
+            F.min("doc_id").alias("doc_id"), (F.min("doc_id") < F.max("doc_id")).alias("everywhere")
+        ),
+        run,
+        "contexts",
+    )
+    matches = written(sorted_matches(contexts, ["gram", "after", "before"]), run, "forward").unionByName(
+        written(sorted_matches(contexts, ["gram", "before", "after"]), run, "backward")
+    )
+    edges = contexts.join(matches.where("left is null").select("context").distinct(), "context").coalesce(1)
+    between = [compared(edges.sortWithinPartitions("gram", *order)) for order in (("after", "before"), ("before", "after"))]
+    matches = matches.unionByName(between[0]).unionByName(between[1])
+    marks = suffixes.select("doc_id", "start", "context").join(matches.where("left is not null").distinct(), "context")
+    return merged_marks(marks.select("doc_id", (F.col("start") - F.col("left")).alias("first_word"), (F.col("start") + F.col("right")).alias("end_word")))
+
+
+def sorted_matches(contexts: DataFrame, order: list[str]) -> DataFrame:
+    """Compare neighbours in the given order, within ranges of it.
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    The first and last context of each range come back with a null match, so
+    that neighbours on either side of a border can be compared as well.
+    """
+    return compared(contexts.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def compared(contexts: DataFrame) -> DataFrame:
+    """``context``, ``left`` and ``right``: how far a match with a neighbour reaches around the suffix start.
+
+    Each context meets the nearest one from another document on either side.
+    The ends of every partition are reported with nulls.
+    """
+
+    def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own: list[Suffix] = []  # the latest contexts in a row that stand in one and the same document
+        other = last = None  # the nearest context ahead of them; the latest of all
         for batch in batches:
             rows = []
-            for context, after, before, doc_id, everywhere, beside in batch.itertuples(index=False):
-                after, before = after.split(" "), before.split(" ") if before else []
-                if everywhere and len(after) + len(before) >= SHORTEST:
-                    rows.append((context, len(before), len(after)))
-                    continue
-                for other in beside:
-                    if other is None or (other["doc_id"] == doc_id and not other["everywhere"] and not everywhere):
-                        continue
-                    right = common_start(after, other["after"].split(" "))
-                    left = common_start(before, other["before"].split(" ") if other["before"] else [])
+            for values in batch[["context", "gram", "doc_id", "everywhere", "after", "before"]].itertuples(index=False):
+                suffix = Suffix(*values[:4], values[4].split(" "), values[5].split(" ") if values[5] else [])
+                if last is None:
+                    rows.append((suffix.context, None, None))
+                if last is None or last.gram != suffix.gram:
+                    own, other = [], None
+                if own and suffix.only_in(own[-1]):
+                    partners = [other] if other else []
+                    own.append(suffix)
+                else:
+                    partners, other, own = own, own[-1] if own else None, [suffix]
+                if suffix.everywhere and len(suffix.before) + len(suffix.after) >= SHORTEST:
+                    rows.append((suffix.context, len(suffix.before), len(suffix.after)))
+                for partner in partners:
+                    left, right = common_start(suffix.before, partner.before), common_start(suffix.after, partner.after)
                     if left + right >= SHORTEST:
-                        rows.append((context, left, right))
-            yield pd.DataFrame(rows, columns=["context", "left", "right"])
+                        rows += [(suffix.context, left, right), (partner.context, left, right)]
+                last = suffix
+            yield as_frame(rows)
+        if last is not None:
+            yield as_frame([(last.context, None, None)])
 
-    matches = neighbours.mapInPandas(compared, "context long, left int, right int")
-    marks = suffixes.select("doc_id", "start", "context").join(matches, "context")
-    return merged_marks(marks.select("doc_id", (F.col("start") - F.col("left")).alias("first_word"), (F.col("start") + F.col("right")).alias("end_word")))
+    def as_frame(rows: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(rows, columns=["context", "left", "right"])
+        return found.astype({"context": "int64", "left": "Int32", "right": "Int32"})
+
+    return contexts.mapInPandas(matched, "context long, left int, right int")
 
 
 def merged_marks(marks: DataFrame) -> DataFrame:

@@ -74,23 +74,43 @@ def test_near_pairs_finds_every_pair_within_three_bits(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & mask).bit_count() <= 3}
 
 
-def test_repeated_passages_equal_brute_force(documents):
-    texts = {row.doc_id: words(row.text) for row in documents.collect()}
+def words_in_repeats(texts):
+    """(doc_id, word position) of every word in 50 words that another document holds as well."""
     owners = {}
     for doc_id, every in texts.items():
         for i in range(len(every) - 49):
             owners.setdefault(tuple(every[i : i + 50]), set()).add(doc_id)
-    want = {
+    return {
         (doc_id, k)
         for doc_id, every in texts.items()
         for i in range(len(every) - 49)
         if len(owners[tuple(every[i : i + 50])]) > 1
         for k in range(i, i + 50)
     }
+
+
+def test_repeated_passages_equal_brute_force(documents):
+    want = words_in_repeats({row.doc_id: words(row.text) for row in documents.collect()})
     got = repeats.repeated_passages(documents).collect()
     assert {(r.doc_id, k) for r in got for k in range(r.first_word, r.end_word)} == want and want
 
 
+def test_repeats_around_a_phrase_that_all_documents_share(spark):
+    """The phrase alone is too short; every fourth document shares what stands before it with the next."""
+    phrase = prose(7, 25)
+    texts = {i: f"{prose(300 + i - (i % 4 == 1), 40)} {phrase} {prose(500 + i, 40)}" for i in range(80)}
+    want = words_in_repeats({i: text.split() for i, text in texts.items()})
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # many small ranges, so that equal passages meet across their borders
+    try:
+        got = repeats.repeated_passages(table).collect()
+    finally:
+        spark.conf.unset(merge)
+    assert {(r.doc_id, k) for r in got for k in range(r.first_word, r.end_word)} == want
+    assert {i for i, _ in want} == {i for i in texts if i % 4 < 2}
+
+
 def test_quality_counts_equal_a_plain_count(documents, labels):
     def plain(text):
         every, lines = words(text), (text or "").split("\n")
