@@ -106,18 +106,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame, root: str, name: str) -> DataFrame:
+def written(df: DataFrame, root: str, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as ``name`` under ``root`` and return it read back.
 
+    ``compression`` is a Parquet codec; by default the session's applies.
+
     The read-back frame has a short lineage and is safe to reuse: losing an
     executor re-reads files instead of recomputing the whole upstream plan.
     """
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-
 def checkpoint_library(db: Library, tables=None) -> Library:
     """Checkpoint tables of a library so chained writes keep short plans."""
     names = list(db) if tables is None else list(tables)
