@@ -114,7 +114,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     starts = written(texts.mapInPandas(selected, "doc_id long, start int, gram long"), run, "starts")
-    shared = starts.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram")
+    # Written first, so that the join can split a phrase with very many starts.
+    shared = written(
+        starts.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("gram"), run, "shared"
+    )
     by_document = (
         starts.join(shared, "gram").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "gram"))).alias("starts"))
     )
@@ -131,13 +134,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "start", "gram", "after", "before"])
 
     placed = texts.join(by_document, "doc_id").mapInPandas(in_context, "doc_id long, start int, gram long, after string, before string")
-    suffixes = written(placed.withColumn("context", F.xxhash64("after", "before")), run, "suffixes")
+    suffixes = written(placed.withColumn("context", F.xxhash64("after", "before")), run, "suffixes", "zstd")
     contexts = written(
         suffixes.groupBy("gram", "after", "before", "context").agg(
             F.min("doc_id").alias("doc_id"), (F.min("doc_id") < F.max("doc_id")).alias("everywhere")
         ),
         run,
         "contexts",
+        "zstd",
     )
     matches = written(sorted_matches(contexts, ["gram", "after", "before"]), run, "forward").unionByName(
         written(sorted_matches(contexts, ["gram", "before", "after"]), run, "backward")
