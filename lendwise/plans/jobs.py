@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.operators import access, commands, integrity, lifecycle, replay, reports, writes
+from lendwise.operators import access, catalogue, commands, integrity, lifecycle, replay, reports, writes
 from lendwise.plans import requests as rq
 from lendwise.streaming import access as access_stream
 from lendwise.streaming import circulation as circulation_stream
@@ -409,6 +409,41 @@ def update_key_cascade_job(spark, tables_dir, as_of=AS_OF, out_dir=None, offset=
     return rewritten
 
 
+def add_catalogue_books_job(spark, tables_dir, since="2026-01-01", out_dir=None):
+    """Add the books created from ``since`` on to the catalogue of the older ones; returns one outcome each."""
+    db = _db(spark, tables_dir)
+    older = F.coalesce(F.col("created_at") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    run = Run(spark, "add_catalogue_books", out_dir)
+    new_db, outcomes, refused = catalogue.add_catalogue_books(
+        db.replace(books=db["books"].filter(older)), db["books"].filter(~older), stage=run.stage
+    )
+    run.write_library(new_db, ["books", "book_authors", "book_genres"])
+    run.write(refused, "refused_books")
+    outcomes = run.write(outcomes, "outcomes")
+    run.publish()
+    return outcomes
+
+
+def merge_duplicate_authors_job(spark, tables_dir, out_dir=None):
+    """List each author once; returns the authors merged away."""
+    run = Run(spark, "merge_duplicate_authors", out_dir)
+    new_db, merged = catalogue.merge_duplicate_authors(_db(spark, tables_dir), stage=run.stage)
+    run.write_library(new_db, ["authors", "book_authors"])
+    merged = run.write(merged, "merged_authors")
+    run.publish()
+    return merged
+
+
+def reader_notices_job(spark, tables_dir, as_of=AS_OF, days_ahead=3, out_dir=None):
+    """Prepare the day's notices; undeliverable ones are also written apart."""
+    run = Run(spark, "reader_notices", out_dir)
+    notices = run.stage(catalogue.reader_notices(_db(spark, tables_dir), as_of, days_ahead), "notices")
+    run.write(notices.filter("deliverable"), "deliverable")
+    run.write(notices.filter("not deliverable"), "undeliverable")
+    run.publish()
+    return notices
+
+
 def purge_inactive_readers_job(spark, tables_dir, out_dir=None):
     """Delete inactive readers with no loan history; returns the deleted readers."""
     db = _db(spark, tables_dir)
