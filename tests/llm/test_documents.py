@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lendwise.llm import compression_quality, decontamination, mixing, quality_rules, repeats, secrets, sharding, simhash, toxicity
+from lendwise.llm import compression_quality, decontamination, mixing, quality_rules, repeats, samples, secrets, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, size string"
 
@@ -128,6 +128,19 @@ def test_quality_counts_equal_a_plain_count(documents, labels):
     assert quality_rules.judge_quality(documents.limit(0), quality_rules.fit_quality_trees(documents.limit(0), labels)).count() == 0
 
 
+def test_training_rows_lose_copies_but_not_texts_that_share_words(spark):
+    """All texts hold the same frequent words; three rows are copies of the first, one of them under the other label."""
+    ids = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5]
+    texts = {i: "you are the one " + prose(i, 400) for i in ids}
+    copy, near, other = ids[-3:]
+    texts |= {copy: texts[ids[0]], near: texts[ids[0]] + " end", other: texts[ids[0]]}
+    truth = {i: k % 2 for k, i in enumerate(ids)} | {copy: 0, near: 0, other: 1}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame(list(truth.items()), "doc_id long, toxic int")
+    got = samples.labelled_texts(table, labels, "toxic", 1000).collect()
+    assert sorted((r.text, r.label) for r in got) == sorted((texts[i], truth[i]) for i in ids if i not in (copy, near))
+
+
 def test_classifiers_tell_made_up_classes_apart(spark):
     """Toxic texts insult or use a made-up slur with varying ends; bad texts are strewn with symbols."""
     rows = []
