@@ -160,13 +160,16 @@ class ItemIndex:
 def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in blocks of about ``block_chars`` characters.
 
-    Null items and items shorter than a q-gram hold nothing to look for.
+    Null items and items whose plain text is shorter than a q-gram hold nothing
+    to look for.
     """
-    usable = benchmark.select("item_id", "text").where(F.length("text") >= Q).distinct()
+    usable = benchmark.select("item_id", "text").where(F.length("text") > 0).distinct()
     blocks = -(-(usable.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(blocks):
         chosen = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield [(row["item_id"], row["text"]) for row in chosen.orderBy("item_id", "text").collect()]
+        items = [(row["item_id"], row["text"]) for row in chosen.orderBy("item_id", "text").collect()]
+        if items := [(item_id, text) for item_id, text in items if len(plain(text)) >= Q]:
+            yield items
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -180,6 +180,20 @@ def test_leaks_are_found_exact_and_edited_and_nowhere_else(spark, documents):
     assert decontamination.find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("odd", [" " * 12, "\n seven77 \n", "  abc      "])
+def test_blank_and_padded_items_do_not_hide_leaks(spark, odd):
+    """The leak opens a long document that ends with a part of another item."""
+    items = [(1, prose(2000, 40)), (2, odd), (3, prose(2001, 40))]
+    text = f"{items[0][1]} {prose(3, 9000)} {items[2][1][:60]}"
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame([(1, text), (2, prose(4, 50))], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(table, benchmark).collect()] == [(1, 1, 0)]
+    assert [r.doc_id for r in decontamination.without_leaks(table, benchmark).collect()] == [2]
+    only_odd = benchmark.where("item_id = 2")
+    assert decontamination.find_leaks(table, only_odd).count() == 0
+    assert decontamination.without_leaks(table, only_odd).count() == 2
+
+
 def test_mix_meets_targets_and_repeats_itself(documents):
     weights = mixing.cyclic_weights(documents)
     assert [r.weight for r in weights.orderBy(F.col("source").asc_nulls_last()).collect()] == [1.0, 2.0, 3.0, 1.0, 2.0]
