@@ -4,10 +4,6 @@ A text is normalised first: at every place the longest prefix that the model's
 compiled character map knows is replaced, and each byte of the result remembers
 where it came from. The pieces of the normalised text are then projected back,
 so that their spans tile the original text without gaps.
-
-No piece of the usual models goes on after a word's end. Where the vocabulary
-confirms that, words are encoded on their own and remembered, which gives the
-same pieces as encoding the whole text and takes a fraction of the time.
 """
 
 from __future__ import annotations
@@ -24,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as protocol
 
 SPACE = "▁"
-NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
+USER_DEFINED, BYTE = 4, 6
 #: Characters of text whose pieces go back to Spark at a time.
 SLICE_CHARS = 2_000_000
 
@@ -97,11 +93,10 @@ def without_normaliser(model: bytes) -> bytes:
     return proto.SerializeToString()
 
 
-class Encoder(dict):
-    """Encodes texts; as a dictionary, it remembers the ids of words and forgets all at 250,000."""
+class Encoder:
+    """Encodes texts with a SentencePiece model."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         proto = protocol.ModelProto.FromString(model)
         if not proto.trainer_spec.byte_fallback or proto.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("the model must fall back to bytes and mark the start of words")
@@ -109,18 +104,7 @@ class Encoder(dict):
         self.map = CharacterMap(self.options.precompiled_charsmap, [p.piece for p in proto.pieces if p.type == USER_DEFINED])
         self.plain = SentencePieceProcessor(model_proto=without_normaliser(model))
         self.length = np.array([1 if p.type == BYTE else len(p.piece.encode()) for p in proto.pieces])
-        usable = [p.piece for p in proto.pieces if p.type in (NORMAL, USER_DEFINED, UNUSED)]
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece) for piece in usable)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
-        self.begin, self.end = (np.array([i], dtype="<u4") for i in (self.plain.bos_id(), self.plain.eos_id()))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.plain.encode(word), dtype="<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= 250_000:
-                self.clear()
-            self[word] = ids
-        return ids
+        self.begin, self.end = ([i] for i in (self.plain.bos_id(), self.plain.eos_id()))
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and the byte of ``text`` that each of its bytes came from, with the end at last."""
@@ -144,9 +128,9 @@ class Encoder(dict):
         return plain, origin
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids with the begin and end ids around them, and the bytes of ``text`` where each piece starts and ends."""
+        """Ids between the begin and end ids, and the bytes of ``text`` where each piece starts and ends."""
         plain, origin = self.normalise(text)
-        ids = np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(plain))), dtype="<u4")
+        ids = self.plain.encode_as_numpy(plain)
         edges = origin[np.concatenate(([0], self.length[ids].cumsum())).astype(np.int64)]
         size = [len(text.encode())]
         return (

@@ -1,11 +1,8 @@
 """Encoding equals the library's own, pieces tile the text, and the character map is followed to the longest prefix."""
 
-import hashlib
 import random
-import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -16,7 +13,7 @@ from lendwise.llm.pieces import Encoder, decode_pieces, encode_pieces, read_mode
 MODEL = read_model()
 # Made-up replacements with shared beginnings, one of them to nothing.
 RULES = {"ﬁ": "fi", "a": "A", "ab": "<ab>", "abcd": "z", "　": " ", "​": "", "é": "é", "\t": " "}
-ODD = ["", " ", "  two  blanks ", "▁", "a▁▁b", "line\nline\n\n", "\0", "ﬁ é😀 abcabcd", "１２ 34", "<s> </s> <0x41>", "x" * 300, "​"]
+ODD = ["", " ", "  two  blanks ", "▁", "a▁▁b", "line\nline\n\n", "\0", "ﬁ é😀 abcabcd", "１２ 34", "<s> </s> <0x41>", "x" * 300, "m². and m²", "​"]
 texts = st.one_of(st.sampled_from(ODD), st.text(alphabet="abcd ▁\n\té😀ﬁ　​.1", max_size=40), st.text(max_size=20))
 
 
@@ -67,18 +64,17 @@ def test_spans_lead_back_to_the_words():
     assert pieces["▁z"] == " abcd" and "".join(pieces.values()) == text
 
 
-@pytest.mark.parametrize("model", MODELS[:1])
-def test_tables(spark, model):
+def test_tables(spark):
     pick = random.Random(5)
     words = ["".join(pick.choices("aeinorst", k=pick.randint(1, 9))) for _ in range(500)]
     long = " ".join(pick.choices(words, k=100_000))
     rows = [(i, text, -1) for i, text in enumerate([*ODD, long, "x" * 50_000, None])] + [(None, "no id", 1), (1 << 60 | 1, "twice", 1), (1 << 60 | 1, "twice", 1)]
     table = spark.createDataFrame(rows, "doc_id long, text string, ids int").repartition(3)
-    encoded = encode_pieces(table, model)
-    library = SentencePieceProcessor(model_proto=model)
+    encoded = encode_pieces(table, MODEL)
+    library = SentencePieceProcessor(model_proto=MODEL)
     want = sorted(repr((i, library.encode(text or "", add_bos=True, add_eos=True))) for i, text, _ in rows)
     assert sorted(repr((r.doc_id, r.ids)) for r in encoded.collect()) == want
-    for row in decode_pieces(encoded, model).where("doc_id is not null").collect():
+    for row in decode_pieces(encoded, MODEL).where("doc_id is not null").collect():
         text = next(text or "" for i, text, _ in rows if i == row.doc_id)
         assert row.text == library.decode(library.encode(text)) and len(row.ids) % 4 == 0
-    assert encode_pieces(table.limit(0), model).count() == 0
+    assert encode_pieces(table.limit(0), MODEL).count() == 0
