@@ -320,7 +320,7 @@ def preview_changes_job(spark, tables_dir, out_dir=None):
     """Rows a replay of the log would insert, update or delete; writes no lending table."""
     run = Run(spark, "preview_changes", out_dir)
     before, after, outcomes, _, fines = _replay_run(spark, tables_dir, run)
-    touched = replay.touched_keys(after, run.stage(outcomes, "outcomes"), run.stage(fines, "fines"))
+    touched = replay.touched_keys(after, run.stage(outcomes, "all_outcomes"), run.stage(fines, "fines"))
     return run.stage(commands.preview_changes(before, after, touched), "changes")
 
 
