@@ -44,6 +44,17 @@ class Run:
     def write_library(self, db: Library, names: list[str]) -> Library:
         return Library({t: self.write(db[t], t) for t in names})
 
+    def write_changes(self, table: str, changes: DataFrame) -> DataFrame:
+        """Write only what changed in a table (see ``changed_rows`` and ``deleted_rows``)."""
+        self.tables.append(f"changes/{table}")
+        return storage.written(changes, f"{self.dir}/changes", table)
+
+    def write_touched(self, db: Library, **keys: DataFrame) -> None:
+        """Write the rows of each named table whose key is among the given ones."""
+        for table, touched in keys.items():
+            rows = db[table].join(touched.distinct(), touched.columns, "left_semi").select(*db[table].columns)
+            self.write_changes(table, storage.changed_rows(rows))
+
     def publish(self) -> None:
         storage.publish(self.spark, self.dir, self.tables)
 
@@ -176,7 +187,7 @@ def assess_late_penalties_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     run = Run(spark, "assess_late_penalties", out_dir)
     new_db, fines = lifecycle.assess_late_penalties(db, as_of)
     fines = run.stage(fines, "new_fines")
-    run.write(db["penalties"].unionByName(fines), "penalties")
+    run.write_changes("penalties", storage.changed_rows(fines))
     run.publish()
     return fines
 
@@ -187,8 +198,9 @@ def process_checkouts_job(spark, tables_dir, out_dir=None):
     run = Run(spark, "process_checkouts", out_dir)
     requests = run.stage(rq.checkout_requests(_log(spark, tables_dir)), "requests")
     new_db, outcomes, _ = lifecycle.process_checkouts(db, requests, stage=run.stage)
-    run.write_library(new_db, ["books", "loans"])
     out = run.write(outcomes, "outcomes")
+    lent = out.filter("accepted").select("loan_id")
+    run.write_touched(new_db, loans=lent, books=new_db["loans"].join(lent, "loan_id", "left_semi").select("book_id"))
     run.publish()
     return out
 
@@ -199,8 +211,9 @@ def process_returns_job(spark, tables_dir, out_dir=None):
     run = Run(spark, "process_returns", out_dir)
     requests = run.stage(rq.snapshot_return_requests(_log(spark, tables_dir)), "requests")
     new_db, outcomes, _ = lifecycle.process_returns(db, requests, stage=run.stage)
-    run.write_library(new_db, ["books", "loans", "penalties"])
     out = run.write(outcomes, "outcomes")
+    ended = out.filter("accepted").select("loan_id")
+    run.write_touched(new_db, loans=ended, books=new_db["loans"].join(ended, "loan_id", "left_semi").select("book_id"), penalties=ended)
     run.publish()
     return out
 
@@ -212,7 +225,7 @@ def insert_loans_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     rows = rq.checkout_requests(_log(spark, tables_dir))
     new_db, outcomes = lifecycle.insert_loans(db, rows, as_of, stage=run.stage)
     outcomes = run.stage(outcomes, "outcomes")
-    run.write_library(new_db, ["loans"])
+    run.write_touched(new_db, loans=outcomes.filter("loan_id is not null").select("loan_id"))
     run.publish()
     return outcomes
 
@@ -224,7 +237,8 @@ def update_loans_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     changes = rq.first_return_dates(_log(spark, tables_dir))
     new_db, result = lifecycle.update_loans(db, changes, as_of, stage=run.stage)
     result = run.stage(result, "result")
-    run.write_library(new_db, ["loans", "penalties"])
+    dated = result.filter("accepted").select("loan_id")
+    run.write_touched(new_db, loans=dated, penalties=dated)
     run.publish()
     return result
 
@@ -343,7 +357,7 @@ def adjust_stock_job(spark, tables_dir, out_dir=None):
     )
     run = Run(spark, "adjust_stock", out_dir)
     new_db, outcomes = writes.adjust_stock(db, taken.unionByName(back), stage=run.stage)
-    run.write_library(new_db, ["books"])
+    run.write_touched(new_db, books=outcomes.filter("accepted").select("book_id"))
     run.publish()
     return outcomes
 
@@ -377,7 +391,7 @@ def pay_penalties_job(spark, tables_dir, out_dir=None):
     ids = db["penalties"].join(rq.returned_loan_ids(_log(spark, tables_dir)), "loan_id", "left_semi")
     run = Run(spark, "pay_penalties", out_dir)
     new_db, outcome = writes.pay_penalties(db, ids)
-    run.write(new_db["penalties"], "penalties")
+    run.write_touched(new_db, penalties=outcome.filter("changed").select("penalty_id"))
     run.publish()
     return outcome
 
@@ -391,7 +405,7 @@ def update_rows_job(spark, tables_dir, as_of=AS_OF, out_dir=None):
     )
     run = Run(spark, "update_rows", out_dir)
     new_db, touched = writes.update_rows(db, "loans", changes, "loan_id", as_of)
-    run.write(new_db["loans"], "loans")
+    touched = run.write_changes("loans", storage.changed_rows(touched))
     run.publish()
     return touched.select("loan_id", "employee_id", "status")
 
@@ -449,7 +463,7 @@ def purge_inactive_readers_job(spark, tables_dir, out_dir=None):
     db = _db(spark, tables_dir)
     run = Run(spark, "purge_inactive_readers", out_dir)
     new_db, deleted = writes.purge_inactive_readers(db, stage=run.stage)
-    run.write_library(new_db, ["readers"])
+    run.write_changes("readers", storage.deleted_rows("readers", deleted))
     run.publish()
     return deleted
 
@@ -460,7 +474,7 @@ def delete_restrict_job(spark, tables_dir, out_dir=None):
     keys = db["authors"].filter(F.col("birth_date").isNull()).select("author_id")
     run = Run(spark, "delete_restrict", out_dir)
     new_db, outcomes, _ = writes.delete_rows(db, "authors", keys, stage=run.stage)
-    run.write_library(new_db, ["authors"])
+    run.write_changes("authors", storage.deleted_rows("authors", outcomes.filter("deleted")))
     run.publish()
     return outcomes
 
@@ -478,7 +492,9 @@ def delete_cascade_job(spark, tables_dir, out_dir=None):
             name, F.coalesce(F.col(name), F.lit(0)).cast("long")
         )
     result = run.stage(counts.select("book_id", "deleted", "reason", "authors_removed", "genres_removed"), "outcomes")
-    run.write_library(new_db, ["books", "book_authors", "book_genres"])
+    run.write_changes("books", storage.deleted_rows("books", result.filter("deleted")))
+    for links in ("book_authors", "book_genres"):
+        run.write_changes(links, storage.deleted_rows(links, removed[links]))
     run.publish()
     return result
 
@@ -498,7 +514,8 @@ def delete_set_null_job(spark, tables_dir, out_dir=None):
     cleared = run.stage(
         removed["books"].select("book_id", F.col("publisher_id").alias("former_publisher_id")), "cleared"
     )
-    run.write_library(new_db, ["publishers", "books"])
+    run.write_changes("publishers", storage.deleted_rows("publishers", outcomes.filter("deleted")))
+    run.write_touched(new_db, books=cleared.select("book_id"))
     run.publish()
     return cleared
 

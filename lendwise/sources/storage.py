@@ -5,6 +5,9 @@ Jobs write under the shared folder the cluster names in
 concurrent run never overwrites a path that another plan is reading. A run is
 published by writing a ``_published`` marker only after every table of the
 run has been written; readers ignore runs without it.
+
+A run that changes few rows of a table writes only those. They are laid over the
+table that the run started from, by primary key, when the run is opened.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendwise import schema
 from lendwise.sources.tables import Library, load_library, read_table, table_path
@@ -63,6 +68,26 @@ def write_library(db: Library, root: str, tables=None) -> Library:
     return Library({t: read_table(spark, root, t) for t in names})
 
 
+def changed_rows(rows: DataFrame) -> DataFrame:
+    """New and changed rows of a table, to lay over it."""
+    return rows.withColumn("deleted", F.lit(False))
+
+
+def deleted_rows(table: str, keys: DataFrame) -> DataFrame:
+    """The keys of rows that left ``table``, to lay over it."""
+    columns = [F.col(f.name) if f.name in schema.PRIMARY_KEYS[table] else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.SCHEMAS[table]]
+    return keys.select(*schema.PRIMARY_KEYS[table]).distinct().select(*columns, F.lit(True).alias("deleted"))
+
+
+def overlaid(table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` with ``changes`` in place of all rows that have the same key."""
+    key = schema.PRIMARY_KEYS[table]
+    kept = rows.join(changes.select(*key).distinct(), key, "left_anti").select(*rows.columns)
+    if "deleted" not in rows.columns:
+        changes = changes.filter(~F.col("deleted"))
+    return kept.unionByName(changes.select(*rows.columns))
+
+
 def publish(spark: SparkSession, run_dir: str, tables: list[str]) -> None:
     """Mark a run complete; called only after all its writes succeeded."""
     marker = spark.createDataFrame([(t,) for t in tables], "table_name string")
@@ -89,15 +114,21 @@ def is_published(spark: SparkSession, run_dir: str) -> bool:
     return published_tables(spark, run_dir) is not None
 
 
+def read_changes(spark: SparkSession, run_dir: str, table: str) -> DataFrame:
+    """The rows that a run lays over ``table``, with ``deleted`` set for keys it removed."""
+    columns = T.StructType([*schema.SCHEMAS[table].fields, T.StructField("deleted", T.BooleanType())])
+    return spark.read.schema(columns).parquet(f"{run_dir}/changes/{table}")
+
+
 def open_run(spark: SparkSession, run_dir: str, source_dir: str) -> Library:
-    """The library as a published run left it: its tables, and the source's for all others."""
+    """The library as a published run left it: the source's tables with what the run wrote in their place or over them."""
     names = published_tables(spark, run_dir)
     if names is None:
         raise ValueError(f"{run_dir} has not been published")
-    changed = {
-        t: spark.read.schema(schema.SCHEMAS[t]).parquet(f"{run_dir}/tables/{t}") for t in names if t in schema.SCHEMAS
-    }
-    return load_library(spark, source_dir).replace(**changed)
+    db = load_library(spark, source_dir)
+    whole = {t: spark.read.schema(schema.SCHEMAS[t]).parquet(f"{run_dir}/tables/{t}") for t in names if t in schema.SCHEMAS}
+    over = [name.removeprefix("changes/") for name in names if name.startswith("changes/")]
+    return db.replace(**whole, **{t: overlaid(t, db[t], read_changes(spark, run_dir, t)) for t in over})
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

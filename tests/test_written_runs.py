@@ -8,10 +8,10 @@ import pytest
 from conftest import data_dir
 from lendwise import schema
 from lendwise.operators import lifecycle, replay, reports
-from lendwise.plans import jobs
+from lendwise.plans import jobs, requests
 from lendwise.sources.exports import read_clustered, write_clustered
 from lendwise.sources.loader import load_library_tables
-from lendwise.sources.storage import open_run
+from lendwise.sources.storage import open_run, read_changes
 from lendwise.sources.tables import load_library, read_table
 from seed import T, command_log, days, seed_library
 
@@ -88,6 +88,7 @@ def test_write_jobs_publish_the_tables_that_their_outcomes_describe(spark, scrat
     stock = {r.book_id: r.available_copies for r in after(jobs.adjust_stock_job, "stock")["books"].collect()}
     assert stock == {11: 3, 12: 0, 13: 0, 14: 2}
     loans = after(jobs.insert_loans_job, "insert")["loans"]
+    assert read_changes(spark, glob.glob(f"{scratch_dir}/insert/**/run-*", recursive=True)[0], "loans").count() == 2
     assert [tuple(r)[:4] for r in loans.filter("loan_id > 65").orderBy("loan_id").collect()] == [(66, 12, 42, 51), (67, 13, 42, 51)]
     assert rows(loans.filter("loan_id <= 65")) == rows(db["loans"])
     assert column(after(jobs.purge_inactive_readers_job, "purge")["readers"], "reader_id") == [41, 42, 44]
@@ -109,3 +110,17 @@ def test_deleted_books_take_their_links_along(spark, scratch_dir):
     left = open_run(spark, run, f"{scratch_dir}/in")
     for table in ("books", "book_authors", "book_genres"):
         assert rows(left[table]) == rows(db[table].filter("book_id <> 12")), table
+
+
+@pytest.mark.parametrize("job, operator", [
+    (jobs.process_returns_job, lambda db, log: lifecycle.process_returns(db, requests.snapshot_return_requests(log))),
+    (jobs.process_checkouts_job, lambda db, log: lifecycle.process_checkouts(db, requests.checkout_requests(log))),
+    (jobs.update_loans_job, lambda db, log: lifecycle.update_loans(db, requests.first_return_dates(log))),
+])
+def test_written_changes_give_the_whole_tables(spark, scratch_dir, job, operator):
+    folder = data_dir("odd")
+    job(spark, folder, out_dir=scratch_dir)
+    (run,) = glob.glob(f"{scratch_dir}/**/run-*", recursive=True)
+    got, want = open_run(spark, run, folder), operator(load_library(spark, folder), read_table(spark, folder, "circulation_log"))[0]
+    for table in ("loans", "books", "penalties"):
+        assert sorted({*rows(got[table])}) == sorted({*rows(want[table])}), table
