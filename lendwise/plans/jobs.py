@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.operators import access, catalogue, commands, integrity, lifecycle, replay, reports, writes
+from lendwise.operators import access, catalogue, commands, integrity, lifecycle, planning, replay, reports, writes
 from lendwise.plans import requests as rq
 from lendwise.streaming import access as access_stream
 from lendwise.streaming import circulation as circulation_stream
@@ -631,3 +631,15 @@ def copy_utilisation_job(spark, tables_dir, as_of=AS_OF):
 def genre_seasonality_job(spark, tables_dir):
     """Loans per genre and month of the year, to plan stock by season."""
     return reports.genre_seasonality(_db(spark, tables_dir))
+
+
+def extra_copies_needed_job(spark, tables_dir):
+    """Copies each book would have needed to serve every valid checkout of the log."""
+    run = Run(spark, "extra_copies_needed")
+    _, applicable, _ = _screened_log(spark, tables_dir, run)
+    return planning.extra_copies_needed(_db(spark, tables_dir), applicable)
+
+
+def recommend_books_job(spark, tables_dir):
+    """Ten new books for every reader who has borrowed before."""
+    return planning.recommend_books(_db(spark, tables_dir))
