@@ -95,13 +95,12 @@ def score_compression(documents: DataFrame, model: CompressionModel, good_from:
     Null and empty texts compress alike with either dictionary and get the score of no difference.
     """
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            score = model.score(batch["text"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= good_from).astype("int32")})
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(texts))
 
-    scores = documents.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double, predicted int")
-    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", "predicted")
+    scores = documents.select("doc_id", scored("text").alias("score"))
+    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= good_from).cast("int").alias("predicted"))
 
 
 def document_compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

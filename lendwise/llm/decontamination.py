@@ -13,11 +13,13 @@ every block meets every text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Q = 8
@@ -172,38 +174,44 @@ def item_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterato
             yield items
 
 
+def leaks(session: SparkSession, items: list[tuple[int, str]]) -> Column:
+    """The items that each ``text`` holds, with edits and end. Only the texts go to Python.
+
+    The index travels as bytes that carry their own code, so executors need not
+    have this package.
+    """
+    index = session.sparkContext.broadcast(cloudpickle.dumps(ItemIndex(items)))
+
+    @F.pandas_udf("array<struct<item_id: bigint, edits: int, end: bigint>>")
+    def searched(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = pickle.loads(index.value)
+        for texts in batches:
+            yield pd.Series([[dict(zip(("item_id", "edits", "end"), match)) for match in own.matches(text)] for text in texts], dtype=object)
+
+    return searched("text")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits`` and ``end`` for each benchmark item that a document holds.
 
     Case and white space do not count as edits, and ``end`` counts characters
     of the text without them. Null and empty texts hold nothing; repeated rows
-    are reported as often as they occur.
+    are reported as often as they occur. An empty table on either side gives an
+    empty result.
     """
-    schema = "doc_id long, item_id long, edits int, end long"
     session = documents.sparkSession
-    found = session.createDataFrame([], schema)
+    kind = dict(documents.dtypes)["doc_id"]
+    found = session.createDataFrame([], f"doc_id {kind}, item_id long, edits int, end long")
     for items in item_blocks(benchmark):
-        index = session.sparkContext.broadcast(ItemIndex(items))
-
-        def searched(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = [(doc_id, *match) for doc_id, text in zip(batch["doc_id"], batch["text"]) for match in index.value.matches(text)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "end"])
-
-        found = found.unionByName(documents.select("doc_id", "text").mapInPandas(searched, schema))
+        matches = documents.select("doc_id", F.explode(leaks(session, items)).alias("match"))
+        found = found.unionByName(matches.select("doc_id", "match.*"))
     return found
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, with all their columns."""
     for items in item_blocks(benchmark):
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(items))
-
-        def clean(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield batch[[not index.value.matches(text) for text in batch["text"]]]
-
-        documents = documents.mapInPandas(clean, documents.schema)
+        documents = documents.where(F.size(leaks(documents.sparkSession, items)) == 0)
     return documents
 
 

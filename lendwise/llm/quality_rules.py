@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.llm.boosting import BoostedTrees, fit_trees
 from lendwise.llm.samples import labelled_texts
@@ -101,20 +102,19 @@ def judge_quality(documents: DataFrame, model: BoostedTrees, keep_from: float =
     Only ``doc_id`` and ``text`` are read, so other columns may have any name.
     """
 
-    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [describe(text) for text in batch["text"]]
-            out = pd.DataFrame([counts for counts, _ in found], columns=COUNTS, dtype="int64")
-            x = np.array([statistics for _, statistics in found], dtype=float).reshape(len(found), len(FEATURES))
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            out["base_failed"] = (out["n_words"] < 20) | (100 * out["n_repeat_words"] > 30 * out["n_words"])
-            out["quality"] = 1 / (1 + np.exp(-model.margin(x)))
-            out["kept"] = ~out["base_failed"] & (out["quality"] >= keep_from)
-            yield out
-
     counts = ", ".join(f"{name} long" for name in COUNTS)
-    schema = f"doc_id long, {counts}, base_failed boolean, quality double, kept boolean"
-    return documents.select("doc_id", "text").mapInPandas(judged, schema)
+
+    @F.pandas_udf(f"{counts}, base_failed boolean, quality double, kept boolean")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        found = [describe(text) for text in texts]
+        out = pd.DataFrame([counts for counts, _ in found], columns=COUNTS, dtype="int64")
+        x = np.array([statistics for _, statistics in found], dtype=float).reshape(len(found), len(FEATURES))
+        out["base_failed"] = (out["n_words"] < 20) | (100 * out["n_repeat_words"] > 30 * out["n_words"])
+        out["quality"] = 1 / (1 + np.exp(-model.margin(x)))
+        out["kept"] = ~out["base_failed"] & (out["quality"] >= keep_from)
+        return out
+
+    return documents.select("doc_id", judged("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     matches = written(sorted_matches(contexts, ["gram", "after", "before"]), run, "forward").unionByName(
         written(sorted_matches(contexts, ["gram", "before", "after"]), run, "backward")
     )
-    edges = contexts.join(matches.where("left is null").select("context").distinct(), "context").coalesce(1)
+    # Two contexts for each range; written first, so that one task reads these alone.
+    edges = written(contexts.join(matches.where("left is null").select("context").distinct(), "context"), run, "borders").coalesce(1)
     between = [compared(edges.sortWithinPartitions("gram", *order)) for order in (("after", "before"), ("before", "after"))]
     matches = matches.unionByName(between[0]).unionByName(between[1])
     marks = suffixes.select("doc_id", "start", "context").join(matches.where("left is not null").distinct(), "context")

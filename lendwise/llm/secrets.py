@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from re import _constants as ops
@@ -19,6 +18,7 @@ from re import _parser as parser
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: A query is True (no condition), a trigram, or ("all" | "any", queries).
 Query = bool | str | tuple
@@ -60,7 +60,7 @@ FORMAT_RULES = [
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment", r"(?:sk|rk)_live_[A-Za-z0-9]{16,}"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{0,30}://[^\s/:@]+:[^\s/:@]+@"),
 ]
 
 
@@ -154,24 +154,21 @@ def scan_secrets(documents: DataFrame, rules: list[Rule] | None = None, batch_ch
     further = FORMAT_RULES if rules is None else rules
     base = [rule.kind for rule in BASE_RULES]
 
-    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            part = texts.str.len().cumsum() // batch_chars
-            for _, some in texts.groupby(part):
-                found = find_secrets(some.tolist(), BASE_RULES + further)
-                own = [[span for span in spans if span[0] in base] for spans in found]
-                yield pd.DataFrame(
-                    {"doc_id": batch.loc[some.index, "doc_id"].to_numpy()}
-                    | {f"n_{kind}": [sum(span[0] == kind for span in spans) for spans in own] for kind in base}
-                    | {
-                        "base_sha256": [hashlib.sha256(joined(spans).encode()).hexdigest() for spans in own],
-                        "spans": [joined(spans) for spans in found],
-                    }
-                )
-
     counts = ", ".join(f"n_{kind} long" for kind in base)
-    return documents.select("doc_id", "text").mapInPandas(scanned, f"doc_id long, {counts}, base_sha256 string, spans string")
+
+    @F.pandas_udf(f"{counts}, base_sha256 string, spans string")
+    def scanned(texts: pd.Series) -> pd.DataFrame:
+        texts = texts.fillna("")
+        found = []
+        for _, some in texts.groupby(texts.str.len().cumsum() // batch_chars):
+            found += find_secrets(some.tolist(), BASE_RULES + further)
+        own = [[span for span in spans if span[0] in base] for spans in found]
+        return pd.DataFrame(
+            {f"n_{kind}": [sum(span[0] == kind for span in spans) for spans in own] for kind in base}
+            | {"base_sha256": [hashlib.sha256(joined(spans).encode()).hexdigest() for spans in own], "spans": list(map(joined, found))}
+        )
+
+    return documents.select("doc_id", scanned("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

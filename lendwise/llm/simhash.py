@@ -51,14 +51,13 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row; only these columns are read."""
+    """``doc_id``, ``fingerprint`` (long) and a plain hash of the text, ``content``, of every row."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [fingerprint(text, shingle) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(found, dtype=np.int64)})
+    @F.pandas_udf("long")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    return documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    return documents.select("doc_id", hashed("text").alias("fingerprint"), F.xxhash64("text").alias("content"))
 
 
 def _half_keys(flips: list[int]) -> Column:
@@ -84,14 +83,8 @@ def near_pairs(distinct: DataFrame, bits: int = 3) -> DataFrame:
     return a.join(b, (a["variant"] == b["variant"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    of at most ``bits`` differing bits. Repeated rows get repeated results. Null
-    and empty texts share fingerprint zero and link like any other.
-    """
-    hashed = checkpointed(fingerprints(documents, shingle))
+def group_fingerprints(hashed: DataFrame, bits: int = 3) -> DataFrame:
+    """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``."""
     groups = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_pairs(groups.select("fingerprint"), bits)).withColumnRenamed("node", "fingerprint")
     linked = groups.join(roots, "fingerprint")
@@ -100,7 +93,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
     components = groups.join(merged, "fingerprint", "left").select(
         "fingerprint", F.coalesce("linked_id", "first_id").alias("component_id")
     )
-    return hashed.join(components, "fingerprint").select(
+    # Written first, so that the join can split a fingerprint with very many copies.
+    return hashed.join(checkpointed(components), "fingerprint")
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over links
+    of at most ``bits`` differing bits. Repeated rows get repeated results. Null
+    and empty texts share fingerprint zero and link like any other. An empty
+    table gives an empty result.
+    """
+    return group_fingerprints(checkpointed(fingerprints(documents, shingle)), bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -108,11 +113,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``, with all its columns.
 
-    Of rows that repeat both ``doc_id`` and text, one stays; rows without a
-    ``doc_id`` count as the same document only if their texts are equal.
+    Of rows that repeat both ``doc_id`` and text, one stays. Rows without a
+    ``doc_id`` count as the same document only if their texts are equal. Where an
+    id stands on several texts, each is judged by itself.
     """
-    surplus = near_duplicates(documents, shingle, bits).where("doc_id <> component_id").select("doc_id")
-    return documents.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    grouped = group_fingerprints(checkpointed(fingerprints(documents, shingle)), bits)
+    surplus = grouped.where("doc_id <> component_id").select("doc_id", "content").distinct()
+    same = (documents["doc_id"] == surplus["doc_id"]) & (F.xxhash64(documents["text"]) == surplus["content"])
+    return documents.join(surplus, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
@@ -150,7 +150,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     """Fit on at most about ``rows`` labelled documents.
 
     Folds 1 and 2 give the lexicon, so that folds 3 and 4, which fit the trees,
-    meet it as an unseen text would. For the calibration each of the two is
+    meet it as an unseen text would. If these two hold only one label or none,
+    nothing can be learned, and every text scores 0. For the calibration each of the two is
     scored by trees fitted on the other. Scoring then uses a lexicon learned
     from all four folds, which knows more terms of the same kind.
     """
@@ -168,6 +169,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     full_lexicon = learn_lexicon(sample)
     sample.unpersist()
     x, y, part = seen[FEATURES].to_numpy(dtype=float), seen["label"].to_numpy(dtype=float), seen["fold"].to_numpy()
+    if not 0 < y.sum() < len(y):
+        return ToxicityModel(full_lexicon, fit_trees(x, y), Calibration(np.zeros(1), np.zeros(1)))
     rising = np.array([1, 1, 1, 1, 0, 0, 0, 0, 0, 0])
     margin = np.zeros(len(y))
     for held in (3, 4):
@@ -175,31 +178,31 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     return ToxicityModel(full_lexicon, fit_trees(x, y, rising, depth=3), fit_isotonic(margin, y))
 
 
+def toxicity(model: ToxicityModel) -> Column:
+    """The score of each ``text``, from 0 to 1. Only the texts go to Python."""
+
+    @F.pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        kinds = WordKinds(model.lexicon)
+        for texts in batches:
+            yield pd.Series(model.score(texts, kinds))
+
+    return scored("text")
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row of ``documents``.
 
-    Null and empty texts score as texts without any sign of hostility.
+    Null and empty texts score as texts without any sign of hostility. Repeated
+    rows give repeated results, and an empty table gives an empty one.
     """
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds = WordKinds(model.lexicon)
-        for batch in batches:
-            score = model.score(batch["text"], kinds)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score, "predicted": (score >= 0.5).astype("int32")})
-
-    scores = documents.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double, predicted int")
-    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", "predicted")
+    scores = documents.select("doc_id", toxicity(model).alias("score"))
+    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``documents`` that score below one half, with all their columns."""
-
-    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kinds = WordKinds(model.lexicon)
-        for batch in batches:
-            yield batch[model.score(batch["text"], kinds) < 0.5]
-
-    return documents.mapInPandas(kept, documents.schema)
+    return documents.where(toxicity(model) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -242,3 +243,30 @@ def test_secrets_equal_plain_expressions(spark):
         for text in filter(None, texts):
             if rule.compiled.search(text):
                 assert secrets.TrigramIndex([text]).candidates(rule.query) == {0}
+
+
+def test_filters_keep_everything_without_labels_and_leave_other_columns_alone(spark):
+    """Large whole numbers beside nulls; one id stands on a copy and on an unrelated text."""
+    big = 1 << 60 | 1
+    texts = [prose(1, 90), prose(1, 90), prose(2, 90), None, prose(3, 90)]
+    rows = list(zip([3, 5, 5, None, big], texts, [big, None, 7, 8, big]))
+    table = spark.createDataFrame(rows, "doc_id long, text string, score long").coalesce(1)
+    found = lambda frame: sorted(frame.collect(), key=repr)
+    for some in ([], [(3, 1)], [(i, 1) for i in range(50)]):
+        labels = spark.createDataFrame(some, "doc_id long, toxic int")
+        model = toxicity.fit_toxicity(table, labels)
+        assert found(toxicity.without_toxic(table, model)) == found(table)
+    benchmark = spark.createDataFrame([(big, prose(2, 90)), (None, prose(77, 30))], "item_id long, text string")
+    assert sorted(repr(r.doc_id) for r in decontamination.without_leaks(table, benchmark).collect()) == sorted(map(repr, [3, 5, None, big]))
+    assert [tuple(r)[:2] for r in decontamination.find_leaks(table, benchmark).collect()] == [(5, big)]
+    model = quality_rules.fit_quality_trees(table, labels.withColumnRenamed("toxic", "quality"))
+    for result in (quality_rules.judge_quality(table, model), secrets.scan_secrets(table), simhash.near_duplicates(table)):
+        assert sorted(repr(r.doc_id) for r in result.collect()) == sorted(repr(row[0]) for row in rows)
+    left = simhash.without_near_duplicates(table).collect()
+    assert sorted(map(repr, left)) == sorted(map(repr, [r for r in table.collect() if r != table.collect()[1]]))
+
+
+def test_a_million_letters_before_an_address_take_linear_time():
+    start = time.time()
+    found = secrets.find_secrets(["a" * 1_000_000 + "://me:made-up@host"], secrets.FORMAT_RULES)
+    assert len(found[0]) == 1 and time.time() - start < 20
