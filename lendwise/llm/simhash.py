@@ -119,8 +119,8 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 3, bits: int =
     """
     grouped = group_fingerprints(checkpointed(fingerprints(documents, shingle)), bits)
     surplus = grouped.where("doc_id <> component_id").select("doc_id", "content").distinct()
-    same = (documents["doc_id"] == surplus["doc_id"]) & (F.xxhash64(documents["text"]) == surplus["content"])
-    return documents.join(surplus, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "text", F.xxhash64("text").alias("content"))
+    return rows.join(surplus, ["doc_id", "content"], "left_anti").dropDuplicates(["doc_id", "text"]).select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
