@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lendwise.operators import access, catalogue, commands, integrity, lifecycle, planning, replay, reports, writes
 from lendwise.plans import requests as rq
 from lendwise.streaming import access as access_stream
+from lendwise.streaming import accounts as account_stream
 from lendwise.streaming import circulation as circulation_stream
 from lendwise.sources import exports, loader, storage
 from lendwise.sources.tables import Library, checkout_commands, distinct_loans, load_library, read_table
@@ -592,6 +593,16 @@ def stream_circulation_job(spark, tables_dir, out_dir=None):
     return state.outcomes()
 
 
+def stream_reader_accounts_job(spark, tables_dir, as_of="2027-06-18", out_dir=None):
+    """Run the circulation stream over the whole log; returns the readers' totals that it kept."""
+    run = Run(spark, "stream_reader_accounts", out_dir)
+    query, state = account_stream.start_account_stream(spark, tables_dir, run.dir, as_of)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return state.totals()
+
+
 def stream_authorize_requests_job(spark, tables_dir, out_dir=None):
     """Run the access-labelling stream over the whole log; returns the labelled rows."""
     run = Run(spark, "stream_authorize_requests", out_dir)

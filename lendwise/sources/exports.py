@@ -8,7 +8,7 @@ back with ``read_csv_export`` restores nulls, empty strings and types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,26 @@ def read_csv_export(spark: SparkSession, path: str, schema_: T.StructType) -> Da
     )
 
 
+# Lookups by these columns cannot use the sort order; Bloom filters skip row groups for them.
+LOOKUP_COLUMNS = {
+    "books": ["book_id", "isbn"],
+    "authors": ["author_id"],
+    "readers": ["reader_id", "email"],
+    "loans": ["loan_id", "book_id"],
+    "penalties": ["penalty_id", "loan_id"],
+}
+
+
+def with_lookups(writer: DataFrameWriter, table: str) -> DataFrameWriter:
+    """Have Parquet store a Bloom filter, as large as its values need, for each lookup column of ``table``."""
+    columns = LOOKUP_COLUMNS.get(table, [])
+    if columns:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    return writer
+
+
 def write_clustered(db: Library, root: str) -> DataFrame:
     """Store the tables laid out for their common lookups.
 
@@ -65,7 +85,8 @@ def write_clustered(db: Library, root: str) -> DataFrame:
     last name, so Parquet min/max statistics skip files on those columns.
     Loans are split into folders by stored status, grouped by reader and
     sorted by book inside each group, and fines are split by ``paid``.
-    Other tables are written as they are. Returns ``table_name, row_count``
+    Other tables are written as they are. Lookups by id go through Bloom
+    filters (``LOOKUP_COLUMNS``). Returns ``table_name, row_count``
     counted from the written files.
     """
     spark = db.spark
@@ -93,7 +114,7 @@ def write_clustered(db: Library, root: str) -> DataFrame:
             writer = df.sortWithinPartitions("paid").write.partitionBy("paid")
         else:
             writer = df.write
-        writer.mode("errorifexists").parquet(path)
+        with_lookups(writer, table).mode("errorifexists").parquet(path)
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(table).alias("table_name"), "row_count"

@@ -9,7 +9,7 @@ from conftest import data_dir
 from lendwise.operators import commands, replay, reports
 from lendwise.plans import jobs
 from lendwise.sources import storage
-from lendwise.sources.exports import export_csv, read_csv_export, read_clustered, write_clustered
+from lendwise.sources.exports import export_csv, read_csv_export, read_clustered, with_lookups, write_clustered
 from lendwise.sources.tables import load_library, read_table
 
 
@@ -90,3 +90,19 @@ def test_preview_limited_to_touched_keys_equals_full_diff(spark):
     limited = commands.preview_changes(db, new_db, replay.touched_keys(new_db, outcomes, fines))
     assert sorted(map(tuple, limited.collect())) == sorted(map(tuple, full.collect()))
     assert full.count() > 0
+
+
+def test_a_loan_lookup_skips_row_groups(spark, scratch_dir):
+    """Loans are sorted by reader and book; their Bloom filters still find one by its id."""
+    loans = spark.range(200_000).selectExpr(
+        "id * 7 as loan_id", "hash(id) % 1000 as book_id", "hash(id, 1) % 1000 as reader_id", "'returned' as status"
+    )
+    small = with_lookups(loans.repartitionByRange(8, "reader_id", "book_id").sortWithinPartitions("reader_id", "book_id").write, "loans")
+    small.parquet(f"{scratch_dir}/loans")
+
+    def rows_read(bloom):
+        found = spark.read.option("parquet.filter.bloom.enabled", bloom).parquet(f"{scratch_dir}/loans").where("loan_id = 700007")
+        assert len(found.collect()) == 1
+        return found._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    assert rows_read("true") * 4 < rows_read("false")
