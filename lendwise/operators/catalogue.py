@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from lendwise.functions.columns import date_lit, email_shape_ok
 from lendwise.functions.ranking import dense_rank_by
+from lendwise.operators.components import connected_components
 from lendwise.operators.integrity import row_check_rules, type_bound_rules
 from lendwise.operators.lifecycle import max_key
 from lendwise.sources.tables import Library, distinct_loans
@@ -107,6 +108,31 @@ def merge_duplicate_authors(db: Library, stage) -> tuple[Library, DataFrame]:
     return db.replace(authors=db["authors"].join(merged, "author_id", "left_anti").select(db["authors"].columns), book_authors=moved), report
 
 
+def group_editions(db: Library, stage) -> DataFrame:
+    """For each book its work, how many editions the work has, and how many of their copies are in.
+
+    Editions of a work have the same title and share an author, or are linked by
+    a chain of such pairs; ``work_id`` is the lowest ``book_id`` among them. Titles
+    compare like authors' names, and authors listed twice count as one. A book
+    without a title or a listed author is a work of its own.
+
+    Books that share title and author are all linked to the first of them, so a
+    title with very many editions gives as many links, not pairs.
+    """
+    persons, _ = merge_duplicate_authors(db, stage)
+    credits = persons["book_authors"].join(persons["authors"].select("author_id").distinct(), "author_id", "left_semi")
+    titles = db["books"].where("title is not null").select("book_id", plain_name("title").alias("title"))
+    credited = stage(titles.join(credits, "book_id"), "credited_titles")
+    first = credited.groupBy("title", "author_id").agg(F.min("book_id").alias("first_id"))
+    links = credited.join(first, ["title", "author_id"]).select(F.col("book_id").alias("a"), F.col("first_id").alias("b"))
+    works = connected_components(links).select(F.col("node").alias("book_id"), F.col("root").alias("work_id"))
+    copies = F.greatest(F.coalesce("available_copies", F.lit(0)), F.lit(0)).alias("copies")
+    books = db["books"].select("book_id", copies).join(works, "book_id", "left").withColumn("work_id", F.coalesce("work_id", "book_id"))
+    books = stage(books, "books_by_work")
+    sums = books.groupBy("work_id").agg(F.count("*").alias("editions"), F.sum("copies").cast("long").alias("copies_in"))
+    return books.join(sums, "work_id").select("book_id", "work_id", "editions", "copies_in")
+
+
 def reader_notices(db: Library, as_of, days_ahead: int = 3) -> DataFrame:
     """The notices of a day: loans due within ``days_ahead`` days, and unpaid fines charged on ``as_of``.
 

@@ -449,6 +449,12 @@ def merge_duplicate_authors_job(spark, tables_dir, out_dir=None):
     return merged
 
 
+def group_editions_job(spark, tables_dir, out_dir=None):
+    """Group the editions of the catalogue into works."""
+    run = Run(spark, "group_editions", out_dir)
+    return catalogue.group_editions(_db(spark, tables_dir), stage=run.stage)
+
+
 def reader_notices_job(spark, tables_dir, as_of=AS_OF, days_ahead=3, out_dir=None):
     """Prepare the day's notices; undeliverable ones are also written apart."""
     run = Run(spark, "reader_notices", out_dir)
@@ -533,6 +539,14 @@ def load_library_tables_job(spark, tables_dir, out_dir=None):
     return out
 
 
+def load_consistent_library_job(spark, tables_dir, out_dir=None):
+    """Load the ten raw tables so that every declared rule holds; returns the refused rows' keys and reasons."""
+    run = Run(spark, "load_consistent_library", out_dir)
+    refused = loader.load_consistent_library(spark, tables_dir, run.dir)
+    run.publish()
+    return refused
+
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("reader_first_name", T.StringType()),
     T.StructField("reader_last_name", T.StringType()),

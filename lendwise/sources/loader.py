@@ -4,16 +4,20 @@ own table's rules.
 Each table is read once with its declared schema, exact repeats are removed,
 values longer than their limit only through trailing spaces are cut to the
 limit, and every row is screened in the same scan against the not-null, row
-check and length rules. Keys, uniqueness and references span rows or tables
-and are reported by the integrity audit rather than enforced here.
+check and length rules. Keys, uniqueness and references span rows or tables;
+``load_library_tables`` leaves them to the integrity audit, and
+``load_consistent_library`` enforces them too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise import schema
+from lendwise.functions.columns import key_text
 from lendwise.operators.integrity import broken_rules, row_rules
 from lendwise.sources.storage import written
 from lendwise.sources.tables import read_table
@@ -87,6 +91,63 @@ def load_library_tables(spark: SparkSession, src: str, out: str) -> DataFrame:
     )
 
 
+def without_repeats(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Refuse, as ``not_unique``, all but the first by key of the rows that hold the same value in ``columns``.
+
+    Rows refused before take no value, and a value with a null part never collides.
+    """
+    key = schema.PRIMARY_KEYS[table]
+    order = key + [name for name in schema.SCHEMAS[table].names if name not in key]
+    place = F.row_number().over(Window.partitionBy(F.col("refusal").isNull(), *columns).orderBy(*order))
+    whole = reduce(Column.__and__, [F.col(name).isNotNull() for name in columns])
+    ranked = rows.withColumn("repeat", whole & (place > 1))
+    return ranked.withColumn("refusal", F.coalesce("refusal", F.when(F.col("repeat"), "not_unique"))).drop("repeat")
+
+
+def admit_rows(rows: DataFrame, table: str, admitted: dict[str, DataFrame]) -> DataFrame:
+    """Add ``refusal``: why the rest of the library refuses a row (null: it does not).
+
+    ``admitted`` holds the admitted rows of every table that ``table`` refers to.
+    """
+    missing = F.lit(False)
+    for child, column, parent, parent_key, _ in schema.REFERENCES:
+        if child == table:
+            known = f"known_{column}"
+            parents = admitted[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(known))
+            rows = rows.join(parents, column, "left")
+            missing = missing | (F.col(column).isNotNull() & F.col(known).isNull())
+    rows = rows.withColumn("refusal", F.when(missing, "missing_parent")).select(*schema.SCHEMAS[table].names, "refusal")
+    if table in schema.SERIAL_KEYS:  # the others are all key, and repeated rows are gone
+        rows = without_repeats(rows, table, schema.PRIMARY_KEYS[table])
+    for owner, columns in schema.UNIQUE_KEYS:
+        if owner == table:
+            rows = without_repeats(rows, table, columns)
+    return rows
+
+
+def load_consistent_library(spark: SparkSession, src: str, out: str) -> DataFrame:
+    """Load the ten tables so that all declared rules hold across them.
+
+    A row is refused for the first reason that applies: ``own_rule`` (it breaks a
+    rule of its own table), ``missing_parent`` (it refers to no admitted row) or
+    ``not_unique`` (an admitted row with a lower key holds the same value). Parents
+    are settled before their children, so one pass over each table is enough.
+
+    Writes ``out/tables/<table>.parquet`` and, with the reason as ``refusal``,
+    ``out/refused/<table>``. Returns ``table_name``, ``key`` and ``reason`` of every
+    refused row.
+    """
+    admitted, refused = {}, []
+    for table in schema.TABLE_ORDER:
+        _, loaded, quarantined = load_table(spark, src, table, f"{out}/_stage")
+        judged = written(admit_rows(loaded, table, admitted), f"{out}/_stage", f"{table}_judged")
+        admitted[table] = written(judged.where("refusal is null").drop("refusal"), f"{out}/tables", f"{table}.parquet")
+        own = quarantined.drop("rules").withColumn("refusal", F.lit("own_rule"))
+        rows = written(own.unionByName(judged.where("refusal is not null")), f"{out}/refused", table)
+        refused.append(rows.select(F.lit(table).alias("table_name"), key_text(schema.PRIMARY_KEYS[table]).alias("key"), F.col("refusal").alias("reason")))
+    return reduce(DataFrame.unionByName, refused)
+
+
 def _load_counts_sql() -> str:
     from lendwise.operators.integrity import _sql_row_rules
 
