@@ -27,6 +27,8 @@ EDITS = 0.1
 #: Characters of benchmark text that one task holds at a time.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
+#: A q-gram that stands more often in an item, as in a ruled line, is left out of the count.
+REPEATS = 16
 STRETCH = 64
 
 
@@ -82,18 +84,28 @@ class ItemIndex:
         # A short item gets fewer edits, so that the bound stays above half its q-grams' worth of chance.
         self.budget = np.maximum(0, np.minimum((EDITS * length).astype(np.int64), (length + 1 - Q) // (2 * Q)))
         self.bound = length + 1 - Q * (self.budget + 1)
-        codes = np.concatenate([codes for _, codes in found]) if found else np.zeros(0, dtype=np.uint64)
+        counted = [self._counted(codes, bound) for (_, codes), bound in zip(found, self.bound)]
+        # A text may share all q-grams that are left out, so the bound falls by as many.
+        self.bound -= np.array([np.count_nonzero(~stays) for stays in counted], dtype=np.int64)
+        codes = np.concatenate([codes[stays] for (_, codes), stays in zip(found, counted)] or [np.zeros(0, dtype=np.uint64)])
         order = np.argsort(codes, kind="stable")
         self.codes, first = np.unique(codes[order], return_index=True)
         self.first = np.append(first, len(codes))
-        self.item = np.repeat(np.arange(len(items)), [len(codes) for _, codes in found])[order]
-        self.position = np.concatenate([np.arange(len(codes)) for _, codes in found] or [np.zeros(0, dtype=np.int64)])[order]
+        self.item = np.repeat(np.arange(len(items)), [np.count_nonzero(stays) for stays in counted])[order]
+        self.position = np.concatenate([np.flatnonzero(stays) for stays in counted] or [np.zeros(0, dtype=np.int64)])[order]
         # A text that holds an item has, in some stretch of STRETCH characters, this many of the item's q-grams.
         self.longest = int((length + self.budget).max(initial=0))
         self.dense = int((self.bound // -(-(length + self.budget) // STRETCH)).min(initial=STRETCH))
         self.known = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.known[self._slot(self.codes)] = True
 
+    @staticmethod
+    def _counted(codes: np.ndarray, bound: int) -> np.ndarray:
+        """Which q-grams of an item count: all but much repeated ones, unless too few would be left to find it by."""
+        _, which, times = np.unique(codes, return_inverse=True, return_counts=True)
+        common = times[which] > REPEATS
+        return ~common if 4 * np.count_nonzero(common) <= 3 * bound else np.ones(len(codes), dtype=bool)
+
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
         return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)

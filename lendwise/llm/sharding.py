@@ -23,7 +23,8 @@ from lendwise.sources.storage import checkpointed
 DIMENSIONS = ["by_source", "by_lang", "by_length"]
 TOP = 1 << 62
 BIN_BITS = 12
-SLOT_SLICES = 64
+#: Bytes of text that are numbered together.
+SLICE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -141,12 +142,18 @@ def descend(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
     return rows
 
 
-def number_slots(placed: DataFrame) -> DataFrame:
+def slices_per_shard(rows: DataFrame, shards: int) -> int:
+    """How many slices of about ``SLICE_BYTES`` a shard of ``rows`` has."""
+    return (rows.agg(F.sum("size")).first()[0] or 0) // (shards * SLICE_BYTES) + 1
+
+
+def number_slots(placed: DataFrame, slices: int) -> DataFrame:
     """Add ``slot``, gapless from 0 within each ``shard``, in a hashed order of documents.
 
-    Shards are numbered slice by slice, so no task sorts a whole shard.
+    Shards are numbered slice by slice, so no task sorts a whole shard. The
+    number of ``slices`` grows with the bytes.
     """
-    sliced = placed.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(SLOT_SLICES)))
+    sliced = placed.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(slices)))
     counts = sliced.groupBy("shard", "slice").count()
     earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_slot"))
@@ -162,9 +169,10 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     of its dimension. An empty table gives an empty result.
     """
     measured = documents.select(F.struct("*").alias("document"), "doc_id", text_bytes().alias("size"), *metadata(documents))
-    levels = grow_tree(checkpointed(measured.drop("document", "doc_id")), shards)
+    slim = checkpointed(measured.drop("document", "doc_id"))
+    levels = grow_tree(slim, shards)
     placed = descend(measured, levels).withColumn("shard", F.col("node").cast("int")).drop("node", *DIMENSIONS)
-    return number_slots(placed).select("document", "doc_id", "size", "shard", "slot")
+    return number_slots(placed, slices_per_shard(slim, shards)).select("document", "doc_id", "size", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +181,6 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     crc = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     slim = checkpointed(documents.select("doc_id", crc, text_bytes().alias("size"), *metadata(documents)))
     placed = descend(slim, grow_tree(slim, 8)).withColumn("shard", F.col("node").cast("int"))
-    return number_slots(placed).select(
+    return number_slots(placed, slices_per_shard(slim, 8)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

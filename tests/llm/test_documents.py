@@ -270,3 +270,14 @@ def test_a_million_letters_before_an_address_take_linear_time():
     start = time.time()
     found = secrets.find_secrets(["a" * 1_000_000 + "://me:made-up@host"], secrets.FORMAT_RULES)
     assert len(found[0]) == 1 and time.time() - start < 20
+
+
+def test_ruled_lines_neither_slow_the_search_nor_hide_a_leak():
+    """Made-up item with a line of 300 dashes, against texts with up to a million of them."""
+    item = f"{prose(1, 60)} {'-' * 300} {prose(2, 60)}"
+    index = decontamination.ItemIndex([(1, item), (2, "=" * 40)])
+    began = time.monotonic()
+    assert [found[:2] for found in index.matches(f"{'-' * 1_000_000} {item.replace('ka', 'kk', 1)} end")] == [(1, 1)]
+    assert index.matches(("-" * 80 + "\n") * 12_000) == []
+    assert index.matches(f"{prose(3, 20)} {'=' * 40} {prose(4, 20)}")[0][:2] == (2, 0)
+    assert time.monotonic() - began < 20
