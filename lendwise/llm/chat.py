@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, processors
 
 TURN, SAYS, END = CONTROL = ["<|turn|>", "<|says|>", "<|end|>"]
+#: Formatted text to hand over at a time. Tokens and offsets take many times the text's memory.
+CHARS_AT_ONCE = 1 << 20
 SCHEMA = (
     "conv_id long, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
 )
@@ -69,6 +71,23 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def format_batches(batches: Iterator[pd.DataFrame], tokenizer: Tokenizer) -> Iterator[pd.DataFrame]:
+    """Format conversations, and pass them on whenever their text reaches ``CHARS_AT_ONCE``."""
+    columns = ["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"]
+    for batch in batches:
+        rows, chars = [], 0
+        for conv_id, turns in zip(batch["conv_id"], batch["turns"]):
+            text, spans = render([(turn["role"], turn["text"]) for turn in turns])
+            encoded = tokenizer.encode(text, add_special_tokens=False)
+            starts, ends = np.array(encoded.offsets, dtype=np.int32).reshape(-1, 2).T
+            rows.append((conv_id, text, np.array(encoded.ids, dtype=np.int32), starts, ends, mask_tokens(starts, ends, spans)))
+            chars += len(text)
+            if chars >= CHARS_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, chars = [], 0
+        yield pd.DataFrame(rows, columns=columns)
+
+
 def format_conversations(conversations: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """One row per ``conv_id``: the formatted text, its tokens with their offsets, and the loss mask.
 
@@ -83,15 +102,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str | None =
         definition = conversations.sparkSession.sparkContext.broadcast(file.read())
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(definition.value)
-        for batch in batches:
-            rows = []
-            for conv_id, turns in zip(batch["conv_id"], batch["turns"]):
-                text, spans = render([(turn["role"], turn["text"]) for turn in turns])
-                encoded = tokenizer.encode(text, add_special_tokens=False)
-                starts, ends = np.array(encoded.offsets, dtype=np.int32).reshape(-1, 2).T
-                rows.append((conv_id, text, encoded.ids, starts, ends, mask_tokens(starts, ends, spans)))
-            yield pd.DataFrame(rows, columns=["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"])
+        return format_batches(batches, load_tokenizer(definition.value))
 
     empty = F.lit("")
     turn = F.struct("turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
@@ -110,9 +121,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         sha = lambda text: hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
         for batch in batches:
             rows = []
-            for conv_id, text, _, starts, ends, mask in batch[
-                ["conv_id", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"]
-            ].itertuples(index=False):
+            for conv_id, text, starts, ends, mask in batch.itertuples(index=False):
                 turns = parse(text)
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], np.asarray(mask, dtype=np.int8), [0]))))
                 loss = "".join(unescape(text[starts[a] : ends[b - 1]]) for a, b in zip(edges[::2], edges[1::2]))
@@ -121,4 +130,4 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return formatted.mapInPandas(digested, schema)
+    return formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask").mapInPandas(digested, schema)

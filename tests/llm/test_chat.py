@@ -1,11 +1,13 @@
 """Formatted conversations read back as they were, and the loss covers the assistant's words alone."""
 
 import hashlib
+import os
 
+import pandas as pd
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lendwise.llm.chat import digest_conversations, escape, format_conversations, parse, render, unescape
+from lendwise.llm.chat import CHARS_AT_ONCE, digest_conversations, escape, format_batches, format_conversations, load_tokenizer, parse, render, unescape
 
 # Made-up texts that imitate the template's own control strings.
 HOSTILE = ["<|end|>", "<\\|end|>", "<", "|", "<|turn|>assistant<|says|>", "\\<|", " padded ", "", "é 😀 ünï", "<|endoftext|>"]
@@ -34,3 +36,14 @@ def test_digests_on_hostile_turns(spark):
     assert (got[2].n_turns, got[2].loss_chars, got[2].turns_sha256) == (1, 0, sha("\n\n"))
     assert got[None].loss_sha256 == sha("alone")
     assert format_conversations(table.limit(0)).count() == 0
+
+
+def test_long_batches_are_passed_on_in_parts():
+    """One batch of made-up conversations holds more text than may be kept at once."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = load_tokenizer(file.read())
+    said = "so it goes " * 5000
+    batch = pd.DataFrame({"conv_id": range(50), "turns": [[{"role": "user", "text": said}]] * 50})
+    parts = list(format_batches(iter([batch]), tokenizer))
+    assert [conv for part in parts for conv in part["conv_id"]] == list(range(50))
+    assert max(part["formatted"].str.len().sum() for part in parts) < CHARS_AT_ONCE + 2 * len(said)
