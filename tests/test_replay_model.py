@@ -2,7 +2,10 @@
 
 import collections
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +14,7 @@ from hypothesis import strategies as st
 from conftest import data_dir
 from lendwise import schema
 from lendwise.operators import lifecycle, replay, reports
+from lendwise.operators.replay import ENDS_MADE, checkouts_of_short_books
 from lendwise.plans import jobs
 from lendwise.sources.tables import load_library, read_table
 from seed import T, command_log, seed_library, seed_rows
@@ -178,3 +182,19 @@ def test_preview_matches_model_diff(spark):
             elif b[k] != a[k]:
                 want.add((table, k, "update"))
     assert got == want
+
+
+def test_following_short_books_keeps_only_open_loans():
+    """A copy goes out and comes back 100,000 times; what is remembered meanwhile stays small."""
+    def batches():
+        for at in range(0, 200_000, 10_000):
+            seq = np.arange(at, at + 10_000)
+            back = seq % 2
+            yield pd.DataFrame({"seq": seq, "book_id": 1, "does": back * ENDS_MADE, "ref": back * (seq - 1), "day": 20_000, "available": 1, "total": 1})
+
+    follow = checkouts_of_short_books(0, np.zeros(2000, dtype=np.uint64))
+    tracemalloc.start()
+    lent = sum(len(part) for part in follow(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lent == 100_000 and peak < 8_000_000
