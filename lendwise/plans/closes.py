@@ -8,6 +8,9 @@ broken one from the last published tables.
 A run holds all rows that differ from the source tables, those of earlier months
 included. Opening any month thus reads the source and one set of changes, however
 many closes came before.
+
+Closes only change loans that the log names or makes. Those are taken out of the loan
+history once; of the others, the closes need no more than how many are out per due date.
 """
 
 from __future__ import annotations
@@ -33,35 +36,56 @@ def closed_months(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
     return [] if rows is None else sorted((row["month"], row["run"]) for row in rows.distinct().collect())
 
 
-def standing(db: Library, month: dt.date) -> DataFrame:
-    """One row: loans still out, those due before the next month begins, and unpaid fines."""
+def moving_loans(db: Library, log: DataFrame) -> DataFrame:
+    """The distinct stored loans that ``log`` names, and the latest one, whose id new loans follow."""
+    ids = log.filter(F.col("kind") == "return").select("loan_id").union(db["loans"].agg(F.max("loan_id")))
+    return distinct_loans(db["loans"].join(ids.filter(F.col("loan_id").isNotNull()).distinct(), "loan_id", "left_semi").select(*db["loans"].columns))
+
+
+def out_by_due_date(loans: DataFrame) -> DataFrame:
+    """Loans still out, counted per ``due_date``."""
+    out = distinct_loans(loans.select("loan_id", "due_date", "return_date", "status").filter(F.col("return_date").isNull()))
+    return out.groupBy("due_date").agg(F.count("*").alias("loans"))
+
+
+def standing(db: Library, month: dt.date, others: DataFrame | None = None) -> DataFrame:
+    """One row: loans still out, those due before the next month begins, and unpaid fines.
+
+    ``others`` counts loans that ``db`` leaves out, as ``out_by_due_date`` does.
+    """
     due = F.col("due_date") < F.add_months(date_lit(month), 1)
-    loans = distinct_loans(db["loans"].select("loan_id", "due_date", "return_date", "status")).filter(F.col("return_date").isNull())
+    loans = out_by_due_date(db["loans"])
+    loans = loans if others is None else loans.unionByName(others)
     fines = db["penalties"].distinct().filter(~F.col("paid"))
-    out = loans.agg(F.count("*").alias("open_loans"), F.count(F.when(due, 1)).alias("overdue_loans"))
+    out = loans.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in (("open_loans", F.col("loans")), ("overdue_loans", F.when(due, F.col("loans"))))])
     owed = fines.agg(
         F.count("*").alias("unpaid_fines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("unpaid_amount")
     )
     return out.join(owed)
 
 
-def close_month(spark: SparkSession, source_dir: str, log: DataFrame, month: dt.date, root: str, earlier: list[str]) -> str:
+def close_month(
+    spark: SparkSession, source_dir: str, log: DataFrame, month: dt.date, root: str, earlier: list[str],
+    moving: DataFrame | None = None, others: DataFrame | None = None,
+) -> str:
     """Apply one month's screened commands to the tables of the last run in ``earlier`` and publish the result.
 
-    Refuses to start from a run that was not published. Returns the new run's folder.
+    Refuses to start from a run that was not published. ``moving`` may hold the
+    stored loans that closes can change (see ``moving_loans``) and ``others`` the
+    count of the rest that are out; by default all loans are read. Returns the new run's folder.
     """
     run = Run(spark, f"{month:%Y-%m}", root)
-    db = storage.open_run(spark, earlier[-1], source_dir) if earlier else load_library(spark, source_dir)
+    source = load_library(spark, source_dir)
+    source = source if moving is None else source.replace(loans=moving)
+    db = storage.open_run(spark, earlier[-1], source) if earlier else source
     prior = spark.read.parquet(*[f"{folder}/tables/outcomes" for folder in earlier]) if earlier else None
     conflicting = F.coalesce(F.col("problem") == "conflicting_copies", F.lit(False))
-    new_db, outcomes, fines = replay.replay(db, log.filter(~conflicting).select(*commands.LOG_COLUMNS), prior, run.stage)
+    changed, outcomes, _ = replay.replay_changes(db, log.filter(~conflicting).select(*commands.LOG_COLUMNS), prior, run.stage)
     refused = log.filter(conflicting).select("seq", "kind", F.lit(False).alias("accepted"), F.col("problem").alias("reason"), F.lit(None).cast("long").alias("loan_id"))
     outcomes = run.write(outcomes.unionByName(refused), "outcomes")
-    touched = replay.touched_keys(new_db, outcomes, run.stage(fines, "fines"))
 
     def write(table: str) -> None:
-        rows = new_db[table].join(touched[table], touched[table].columns, "left_semi").select(*new_db[table].columns)
-        changes = storage.changed_rows(rows)
+        changes = storage.changed_rows(changed[table])
         if earlier:
             changes = storage.overlaid(table, storage.read_changes(spark, earlier[-1], table), run.stage(changes, f"changed_{table}"))
         run.write_changes(table, changes)
@@ -70,9 +94,9 @@ def close_month(spark: SparkSession, source_dir: str, log: DataFrame, month: dt.
         list(pool.map(write, CHANGED))
     run.publish()
     counts = outcomes.agg(F.count(F.when(F.col("accepted"), 1)).alias("accepted"), F.count(F.when(~F.col("accepted"), 1)).alias("rejected"))
-    now = standing(storage.open_run(spark, run.dir, source_dir), month)
+    now = standing(storage.open_run(spark, run.dir, source), month, others)
     storage.written(counts.join(now).select(date_lit(month).alias("month"), "*"), run.dir, "standing")
-    spark.createDataFrame([(month, run.dir)], "month date, run string").coalesce(1).write.mode("append").json(f"{root}/closes")
+    spark.range(1).select(date_lit(month).alias("month"), F.lit(run.dir).alias("run")).coalesce(1).write.mode("append").json(f"{root}/closes")
     return run.dir
 
 
@@ -84,11 +108,17 @@ def circulation_month_closes(spark: SparkSession, tables_dir: str, root: str | N
     """
     root = storage.new_run_dir(spark, "month-closes") if root is None else root.rstrip("/")
     screened = commands.screen_commands(read_table(spark, tables_dir, "circulation_log"))
-    log = storage.written(screened.withColumn("month", F.trunc(utc_date(F.col("ts")), "month").cast("date")), storage.new_run_dir(spark, "screened", root), "log")
+    staged = storage.new_run_dir(spark, "screened", root)
+    log = storage.written(screened.withColumn("month", F.trunc(utc_date(F.col("ts")), "month").cast("date")), staged, "log")
     closed = closed_months(spark, root)
     runs = [folder for _, folder in closed]
-    for row in log.select("month").distinct().orderBy("month").collect():
-        if row["month"] not in dict(closed):
-            runs.append(close_month(spark, tables_dir, log.filter(F.col("month") == row["month"]), row["month"], root, runs))
+    months = [row["month"] for row in log.select("month").distinct().orderBy("month").collect() if row["month"] not in dict(closed)]
+    if months:
+        db = load_library(spark, tables_dir)
+        moving = storage.written(moving_loans(db, log), staged, "moving_loans")
+        still = db["loans"].join(moving.select("loan_id"), "loan_id", "left_anti")
+        others = storage.written(out_by_due_date(still), staged, "other_loans_out")
+    for month in months:
+        runs.append(close_month(spark, tables_dir, log.filter(F.col("month") == month), month, root, runs, moving, others))
     schema_ = "month date, accepted bigint, rejected bigint, open_loans bigint, overdue_loans bigint, unpaid_fines bigint, unpaid_amount decimal(20,2)"
     return spark.read.schema(schema_).parquet(*[f"{folder}/standing" for folder in runs]) if runs else spark.createDataFrame([], schema_)
